@@ -250,3 +250,12 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
         customer_changes=customer_changes,
         refusals=admitted.where(F.col("status") != ACCEPTED),
     )
+
+
+# Reference query (DuckDB dialect) for crediting every stored sale.
+ACCRUE_POINTS_SQL = """
+WITH e AS (SELECT customer_id, SUM(floor(total_amount / 100)) AS p FROM sale
+           WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT m.customer_id, CAST(m.point + COALESCE(e.p, 0) AS BIGINT) AS point
+FROM loyalty_member m LEFT JOIN e ON e.customer_id = m.customer_id
+"""

@@ -134,3 +134,15 @@ __all__ = [
     "write_tables",
     "OPTIONAL",
 ]
+
+
+def _count_sql(present: bool) -> str:
+    flag = "TRUE AS present, " if present else ""
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, {flag}CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}" for name in TABLES
+    )
+
+
+# Reference queries (DuckDB dialect) over the tables registered under their names.
+TABLE_ROW_COUNTS_SQL = _count_sql(False)
+LOAD_REPORT_SQL = _count_sql(True)
