@@ -16,7 +16,8 @@ three tiers that keep every task bounded:
    the lines of a key that reach the fold by about stock * (ln(stock) + 2),
    however hot the key is.  That first-n selection is salted, so a hot
    (store, barcode, quantity) group is split across tasks; the exact fold
-   then runs per key over the survivors in a grouped pandas function.
+   then runs over the survivors as one streaming pass per partition, sorted
+   by key and arrival.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopline.session import cut_lineage
+
 UNKNOWN_STORE = "unknown_store"
 NOT_STOCKED = "not_stocked"
 BAD_QUANTITY = "bad_quantity"
@@ -38,7 +40,9 @@ ACCEPTED = "accepted"
 
 KEY = ["store_id", "barcode_number"]
 ADMITTED_COLUMNS = ["cart_id", "line_no", "store_id", "barcode_number", "quantity", "status", "unit_price"]
-_FOLD_SCHEMA = "cart_id long, line_no long, store_id long, barcode_number string, quantity long, status string"
+_FOLD_SCHEMA = (
+    "cart_id long, line_no long, store_id long, barcode_number string, quantity long, status string, unit_price long"
+)
 
 # The grouped fold runs in Python workers, which may not have this package
 # installed; ship its code with the task instead of importing it there.
@@ -57,19 +61,35 @@ def cart_lines(carts: DataFrame) -> DataFrame:
     )
 
 
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact greedy admission over the candidate lines of one (store, barcode)."""
-    pdf = pdf.sort_values(["cart_id", "line_no"], kind="mergesort")
-    left = int(pdf["_stock"].iloc[0])
-    quantities = pdf["quantity"].to_numpy()
-    accepted = np.zeros(len(pdf), dtype=bool)
-    for i, q in enumerate(quantities):
-        if q <= left:
-            accepted[i] = True
-            left -= q
-    out = pdf[["cart_id", "line_no", "store_id", "barcode_number", "quantity"]].copy()
-    out["status"] = np.where(accepted, ACCEPTED, INSUFFICIENT)
-    return out
+def _fold_sorted(batches):
+    """Exact greedy admission over candidate lines sorted by (store, barcode, cart_id, line_no).
+
+    Runs once per partition as a stream of Arrow batches; the stock left of the
+    current key is carried across batch boundaries, so memory stays at one
+    batch however many lines a key has.
+    """
+    key, left = None, 0
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        stores = pdf["store_id"].tolist()
+        codes = pdf["barcode_number"].tolist()
+        quantities = pdf["quantity"].tolist()
+        stocks = pdf["_stock"].tolist()
+        accepted = np.zeros(n, dtype=bool)
+        for i in range(n):
+            k = (stores[i], codes[i])
+            if k != key:
+                key, left = k, stocks[i]
+            q = quantities[i]
+            if q <= left:
+                accepted[i] = True
+                left -= q
+        out = pdf[["cart_id", "line_no", "store_id", "barcode_number", "quantity"]].copy()
+        out["status"] = np.where(accepted, ACCEPTED, INSUFFICIENT)
+        out["unit_price"] = pdf["unit_price"]
+        yield out
 
 
 def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts: int = 32) -> DataFrame:
@@ -81,7 +101,7 @@ def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts:
     """
     known = store.select("store_id").distinct().withColumn("_known", F.lit(True))
     shelf = inventory.select(*KEY, F.col("stock_quantity").alias("_stock"), F.col("selling_price").alias("unit_price"))
-    lines = (
+    priced = (
         cart_lines(carts)
         .join(known, "store_id", "left")
         .join(shelf, KEY, "left")
@@ -92,6 +112,9 @@ def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts:
             .when(F.col("quantity") <= 0, F.lit(BAD_QUANTITY)),
         )
     )
+    # Every tier below reads the priced lines; materialise them once instead
+    # of exploding and joining the feed again in each branch.
+    lines = cut_lineage(priced)
     decided = lines.where(F.col("_pre").isNotNull()).withColumn("status", F.col("_pre"))
     valid = lines.where(F.col("_pre").isNull())
 
@@ -118,12 +141,12 @@ def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts:
     )
     beyond_second = second_pass.where(F.col("_r") > F.col("_limit")).withColumn("status", F.lit(INSUFFICIENT))
     candidates = second_pass.where(F.col("_r") <= F.col("_limit")).select(
-        "cart_id", "line_no", "store_id", "barcode_number", "quantity", "_stock"
+        "cart_id", "line_no", "store_id", "barcode_number", "quantity", "_stock", "unit_price"
     )
     folded = (
-        candidates.groupBy(*KEY)
-        .applyInPandas(_fold, _FOLD_SCHEMA)
-        .join(shelf.select(*KEY, "unit_price"), KEY)
+        candidates.repartition(*KEY)
+        .sortWithinPartitions(*KEY, *order)
+        .mapInPandas(_fold_sorted, _FOLD_SCHEMA)
     )
 
     parts = [decided, fits_all, oversized, beyond_first, beyond_second]
