@@ -92,13 +92,17 @@ def _fold_sorted(batches):
         yield out
 
 
-def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts: int = 32) -> DataFrame:
+def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts: int | None = None) -> DataFrame:
     """Status and price of every line of `carts` (distinct carts with a `lines` array).
 
     Status is the first of unknown_store, not_stocked, bad_quantity,
     insufficient_stock and accepted; unit_price is the store's selling_price
-    whenever an inventory row exists.
+    whenever an inventory row exists.  `salts` splits each (store, barcode,
+    quantity) group for the first-n selection; by default it follows the
+    session's shuffle partitions, so it grows with the cluster.
     """
+    if salts is None:
+        salts = max(32, int(carts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     known = store.select("store_id").distinct().withColumn("_known", F.lit(True))
     shelf = inventory.select(*KEY, F.col("stock_quantity").alias("_stock"), F.col("selling_price").alias("unit_price"))
     priced = (

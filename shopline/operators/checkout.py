@@ -163,7 +163,7 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
         )
     )
     start = customer_start if customer_start is not None else next_id(t["shopper"], "customer_id")
-    new_customers = cut_lineage(assign_ids(new_phones, ["first_cart"], "customer_id", start))
+    new_customers = assign_ids(new_phones, ["first_cart"], "customer_id", start)
 
     members = t["loyalty_member"].select("customer_id", F.lit(True).alias("_member")).distinct()
     by_phone = new_customers.select("phone", F.col("customer_id").alias("_new_id"), F.col("is_member").alias("_new_member"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopline.operators.lines import distinct_lines
+from shopline.session import cut_lineage
 from shopline.schema import (
     AUDITED,
     CASCADE,
@@ -312,7 +313,8 @@ def quarantine_sale_lines(t: dict[str, DataFrame]) -> Quarantine:
         .when(F.col("_variants") > 1, F.lit(CONFLICTING_KEY))
         .when(F.col("occurrences") > 1, F.lit(REPEATED))
     )
-    judged = judged.withColumn("reason", reason)
+    # Both outputs read the judged rows; materialise them once.
+    judged = cut_lineage(judged.withColumn("reason", reason))
     cols = ["sale_id", "barcode_number", "quantity", "unit_price"]
     return Quarantine(
         quarantined=judged.where(F.col("reason").isNotNull()).select(*cols, "reason", "occurrences"),

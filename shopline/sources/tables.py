@@ -94,6 +94,26 @@ def load_report(tables: Tables) -> DataFrame:
     )
 
 
+def compare_multisets(left: DataFrame, right: DataFrame) -> tuple[int, int, bool]:
+    """Row counts of both sides and whether they hold the same rows as multisets.
+
+    One aggregation over the union: each distinct row gets its count on either
+    side, and the sides agree when no row's counts differ.  Exact, with a
+    single shuffle of both inputs.
+    """
+    cols = left.columns
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    total = per_row.agg(
+        F.coalesce(F.sum("_l"), F.lit(0)).alias("l"),
+        F.coalesce(F.sum("_r"), F.lit(0)).alias("r"),
+        F.count_if(F.col("_l") != F.col("_r")).alias("diff"),
+    ).first()
+    return int(total["l"]), int(total["r"]), total["diff"] == 0
+
+
 def write_tables(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write every table to `out/<name>` as Parquet, then read it back and compare.
 
@@ -111,9 +131,7 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> DataFrame:
     rows = []
     for name, df in tables.items():
         back = spark.read.schema(df.schema).parquet(f"{out}/{name}")
-        written, read_back = df.count(), back.count()
-        same = written == read_back and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
-        rows.append((name, written, read_back, same))
+        rows.append((name, *compare_multisets(df, back)))
     schema = StructType(
         [
             StructField("table_name", StringType(), False),
