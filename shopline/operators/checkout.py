@@ -151,17 +151,19 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
     cart_info = carts.select("cart_id", "store_id", "phone", "enroll", "member_name", "ts")
     posted = cart_info.join(posted_totals.select("cart_id", "total_amount"), "cart_id")
 
-    resolutions = resolve_customers(posted, t["shopper"])
-    new_phones = (
-        resolutions.where(F.col("resolution").isin(CREATED_MEMBER, CREATED_NON_MEMBER))
-        .join(cart_info.select("cart_id", "member_name"), "cart_id")
-        .select(
-            "phone",
-            F.col("cart_id").alias("first_cart"),
-            (F.col("resolution") == CREATED_MEMBER).alias("is_member"),
-            F.coalesce("member_name", F.lit("")).alias("member_name"),
+    # Resolution feeds the new-customer ids, the per-cart view and the outputs;
+    # materialise it once with the cart columns those steps need.
+    resolutions = cut_lineage(
+        resolve_customers(posted, t["shopper"]).join(
+            posted.select("cart_id", "store_id", "ts", "total_amount", "member_name"), "cart_id"
         )
     )
+    new_phones = resolutions.where(F.col("resolution").isin(CREATED_MEMBER, CREATED_NON_MEMBER)).select(
+        "phone",
+        F.col("cart_id").alias("first_cart"),
+        (F.col("resolution") == CREATED_MEMBER).alias("is_member"),
+        F.coalesce("member_name", F.lit("")).alias("member_name"),
+    )
     start = customer_start if customer_start is not None else next_id(t["shopper"], "customer_id")
     new_customers = assign_ids(new_phones, ["first_cart"], "customer_id", start)
 
@@ -170,7 +172,6 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
     per_cart = (
         resolutions.join(by_phone, "phone", "left")
         .join(members, "customer_id", "left")
-        .join(posted.select("cart_id", "store_id", "ts", "total_amount"), "cart_id")
         .select(
             "cart_id",
             "store_id",
