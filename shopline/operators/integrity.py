@@ -290,10 +290,11 @@ def quarantine_sale_lines(t: dict[str, DataFrame]) -> Quarantine:
 
     Reasons, in order: unknown_sale, unknown_product, bad_quantity, bad_price,
     conflicting_key (another distinct row shares sale_id and barcode) and
-    repeated (stored more than once, otherwise clean).  Lines are partitioned
-    by sale_id once; the row counts, the per-key counts and their join reuse it.
+    repeated (stored more than once, otherwise clean).  The copy counts are
+    summed map-side before any shuffle, so a large group of copies is reduced
+    to one row per map task first.
     """
-    lines = t["sale_detail"].select("sale_id", "barcode_number", "quantity", "unit_price").repartition("sale_id")
+    lines = t["sale_detail"].select("sale_id", "barcode_number", "quantity", "unit_price")
     rows = lines.groupBy("sale_id", "barcode_number", "quantity", "unit_price").agg(
         F.count(F.lit(1)).alias("occurrences")
     )

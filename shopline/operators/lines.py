@@ -1,10 +1,12 @@
 """Receipt lines as the reports and audits see them.
 
 `sale_detail` may store a line more than once; every report counts an exact
-repeat once.  The fact table is hash-partitioned on `sale_id` a single time:
-that one exchange satisfies the de-duplication (grouping on all four columns),
-per-sale aggregates and the join to `sale`, so no later step shuffles the
-lines again.
+repeat once.  The de-duplication is a plain aggregate on all four columns, so
+Spark removes copies inside each map task before the shuffle: a group of
+copies, however large, crosses the network at most once per task and never
+piles up in one reducer.  The join to `sale` then meets on sale_id, where a
+receipt with very many lines is split by adaptive skew handling (the `sale`
+side holds one row per key).
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ LINE_COLUMNS = ["sale_id", "barcode_number", "quantity", "unit_price"]
 
 
 def distinct_lines(sale_detail: DataFrame) -> DataFrame:
-    """Distinct sale_detail rows, hash-partitioned on sale_id."""
-    return sale_detail.select(*LINE_COLUMNS).repartition("sale_id").distinct()
+    """Distinct sale_detail rows, combined map-side before the shuffle."""
+    return sale_detail.select(*LINE_COLUMNS).distinct()
 
 
 def lines_with_store(sale_detail: DataFrame, sale: DataFrame) -> DataFrame:

@@ -144,8 +144,9 @@ def bought_together(t: dict[str, DataFrame], text: str = DEFAULT_MILK, n: int =
     """The `n` product names most often in the same sale as a name containing `text`.
 
     Only non-matching names are candidates; together_sale_count counts distinct
-    sales, total_quantity sums the companion lines.  Lines stay partitioned by
-    sale_id from the de-duplication through the per-sale test.
+    sales, total_quantity sums the companion lines.  The per-sale test is a
+    semi-join on sale_id against the matching sales, so no sale's lines are
+    ever gathered in one place.
     """
     lines = distinct_lines(t["sale_detail"]).join(
         t["product"].select("barcode_number", "product_name"), "barcode_number"
