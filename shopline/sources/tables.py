@@ -7,6 +7,7 @@ declared schema; nothing is inferred, trimmed or dropped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from shopline.schema import OPTIONAL, REQUIRED, SCHEMAS, TABLES
 from shopline.session import path_exists
 
+# Upper bound on tables written and checked at the same time.
+MAX_CONCURRENT_TABLES = 4
+
 
 class MissingTables(RuntimeError):
     """Raised when required tables are absent; `missing` names every one of them."""
@@ -126,12 +130,16 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> DataFrame:
     out = out.rstrip("/")
     if path_exists(spark, out):
         raise FileExistsError(f"output folder already exists: {out}")
-    for name, df in tables.items():
+
+    def write_and_compare(name: str) -> tuple[str, int, int, bool]:
+        df = tables[name]
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    rows = []
-    for name, df in tables.items():
         back = spark.read.schema(df.schema).parquet(f"{out}/{name}")
-        rows.append((name, *compare_multisets(df, back)))
+        return (name, *compare_multisets(df, back))
+
+    # Tables are independent: write and check them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TABLES, len(tables))) as pool:
+        rows = list(pool.map(write_and_compare, list(tables)))
     schema = StructType(
         [
             StructField("table_name", StringType(), False),
