@@ -262,6 +262,54 @@ def restock(t: dict[str, DataFrame]) -> DataFrame:
     return add_stock(t["store_inventory"], received)
 
 
+def supplier_fill_rate(t: dict[str, DataFrame]) -> DataFrame:
+    """Per supplier: orders placed, still pending, received; units ordered and received; the fill rate.
+
+    An order is pending while no delivery note names it and received when a
+    note for it is accepted (`receive_orders` on the stored notes, whose unit
+    rules apply).  ordered_units and received_units cover received orders
+    only, so fill_rate = received_units / ordered_units compares like with
+    like; it is null for a supplier with nothing received.  Every supplier is
+    listed, with zeros when it has no orders.  Order lines are summed inside
+    each row, and the per-supplier sums combine map-side.
+    """
+    accepted = (
+        receive_orders(t, t["supply_record"])
+        .receipts.where(F.col("status") == ACCEPTED)
+        .select("order_id", F.lit(True).alias("_received"), "received_units")
+    )
+    named = t["supply_record"].select("order_id").distinct().withColumn("_named", F.lit(True))
+    line_units = F.aggregate(
+        F.coalesce(F.col("lines"), F.array()), F.lit(0).cast("bigint"),
+        lambda acc, line: acc + F.coalesce(line["order_quantity"], F.lit(0)).cast("bigint"),
+    )
+    orders = (
+        t["purchase_order"]
+        .select("order_id", "supplier_id", line_units.alias("_ordered"))
+        .join(accepted, "order_id", "left")
+        .join(named, "order_id", "left")
+    )
+    received = F.col("_received").isNotNull()
+    per_supplier = orders.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_named").isNull()).alias("pending_orders"),
+        F.count_if(received).alias("received_orders"),
+        F.sum(F.when(received, F.col("_ordered")).otherwise(0)).alias("ordered_units"),
+        F.sum(F.when(received, F.col("received_units")).otherwise(0)).alias("received_units"),
+    )
+    zero = F.lit(0).cast("bigint")
+    joined = t["wholesaler"].select("supplier_id", "supplier_name").join(per_supplier, "supplier_id", "left")
+    ordered_units = F.coalesce("ordered_units", zero)
+    return joined.select(
+        "supplier_id",
+        "supplier_name",
+        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("orders", "pending_orders", "received_orders")],
+        ordered_units.cast("bigint").alias("ordered_units"),
+        F.coalesce("received_units", zero).cast("bigint").alias("received_units"),
+        F.when(ordered_units > 0, F.col("received_units") / ordered_units).alias("fill_rate"),
+    ).orderBy("supplier_id")
+
+
 # Reference queries (DuckDB dialect) with the standard parameters of the jobs.
 
 _CANDIDATES_SQL = """
@@ -337,3 +385,29 @@ SELECT s.receipt_id, s.order_id, s.status,
        CAST(CASE WHEN s.status = 'accepted' THEN COALESCE(units.u, 0) ELSE 0 END AS BIGINT) AS received_units
 FROM s LEFT JOIN units ON units.receipt_id = s.receipt_id
 """
+
+SUPPLIER_FILL_RATE_SQL = f"""
+WITH rec AS ({RECEIVE_SUPPLY_RECORDS_SQL}),
+acc AS (SELECT order_id, received_units FROM rec WHERE status = 'accepted'),
+o AS (
+  SELECT po.order_id, po.supplier_id,
+         COALESCE(list_sum(list_transform(po.lines, lambda x: COALESCE(x.order_quantity, 0))), 0) AS ordered,
+         po.order_id NOT IN (SELECT order_id FROM supply_record WHERE order_id IS NOT NULL) AS pending
+  FROM purchase_order po),
+per AS (
+  SELECT o.supplier_id, COUNT(*) AS orders, COUNT(*) FILTER (WHERE pending) AS pending_orders,
+         COUNT(acc.order_id) AS received_orders,
+         SUM(CASE WHEN acc.order_id IS NOT NULL THEN o.ordered ELSE 0 END) AS ordered_units,
+         SUM(COALESCE(acc.received_units, 0)) AS received_units
+  FROM o LEFT JOIN acc ON acc.order_id = o.order_id GROUP BY o.supplier_id)
+SELECT w.supplier_id, w.supplier_name,
+       CAST(COALESCE(per.orders, 0) AS BIGINT) AS orders,
+       CAST(COALESCE(per.pending_orders, 0) AS BIGINT) AS pending_orders,
+       CAST(COALESCE(per.received_orders, 0) AS BIGINT) AS received_orders,
+       CAST(COALESCE(per.ordered_units, 0) AS BIGINT) AS ordered_units,
+       CAST(COALESCE(per.received_units, 0) AS BIGINT) AS received_units,
+       CASE WHEN COALESCE(per.ordered_units, 0) > 0
+            THEN CAST(per.received_units AS DOUBLE) / CAST(per.ordered_units AS DOUBLE) END AS fill_rate
+FROM wholesaler w LEFT JOIN per ON per.supplier_id = w.supplier_id
+ORDER BY w.supplier_id
+"""

@@ -230,6 +230,45 @@ def store_scorecard(t: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("store_id")
 
 
+def store_day_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Per store and calendar day of sale: receipts, receipt total, distinct customers, units, line revenue.
+
+    Receipt figures come from `sale`; units and line revenue from the distinct
+    lines of those receipts (a day whose receipts have no lines shows zero).
+    Anonymous receipts count as receipts but not as customers.  The distinct
+    count is planned by Spark as a two-level aggregate, so a busy store-day is
+    combined map-side like every other sum here.
+    """
+    sales = t["sale"].select(
+        "sale_id", "store_id", "customer_id", "total_amount", F.to_date("sale_date").alias("sale_day")
+    )
+    receipts = sales.groupBy("store_id", "sale_day").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum("total_amount").alias("receipt_total"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    units = (
+        distinct_lines(t["sale_detail"])
+        .join(sales.select("sale_id", "store_id", "sale_day"), "sale_id")
+        .groupBy("store_id", "sale_day")
+        .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("line_revenue"))
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        receipts.join(units, ["store_id", "sale_day"], "left")
+        .select(
+            "store_id",
+            "sale_day",
+            F.col("sale_count").cast("bigint").alias("sale_count"),
+            F.coalesce("receipt_total", zero).alias("receipt_total"),
+            F.col("customers").cast("bigint").alias("customers"),
+            F.coalesce("units", zero).alias("units"),
+            F.coalesce("line_revenue", zero).alias("line_revenue"),
+        )
+        .orderBy("store_id", "sale_day")
+    )
+
+
 # Reference queries (DuckDB dialect) over the tables registered under their names.
 
 _DISTINCT_LINES = "SELECT DISTINCT sale_id, barcode_number, quantity, unit_price FROM sale_detail"
@@ -391,3 +430,17 @@ LEFT JOIN v ON v.store_id = st.store_id
 LEFT JOIN i ON i.store_id = st.store_id
 ORDER BY st.store_id
 """
+
+STORE_DAY_SUMMARY_SQL = f"""
+WITH s AS (SELECT sale_id, store_id, customer_id, total_amount, CAST(sale_date AS DATE) AS sale_day FROM sale),
+r AS (SELECT store_id, sale_day, COUNT(*) AS sale_count, SUM(total_amount) AS receipt_total,
+             COUNT(DISTINCT customer_id) AS customers
+      FROM s GROUP BY store_id, sale_day),
+u AS (SELECT s.store_id, s.sale_day, SUM(l.quantity) AS units, SUM(l.quantity * l.unit_price) AS line_revenue
+      FROM ({_DISTINCT_LINES}) l JOIN s ON s.sale_id = l.sale_id GROUP BY s.store_id, s.sale_day)
+SELECT r.store_id, r.sale_day, CAST(r.sale_count AS BIGINT) AS sale_count,
+       CAST(COALESCE(r.receipt_total, 0) AS BIGINT) AS receipt_total, CAST(r.customers AS BIGINT) AS customers,
+       CAST(COALESCE(u.units, 0) AS BIGINT) AS units, CAST(COALESCE(u.line_revenue, 0) AS BIGINT) AS line_revenue
+FROM r LEFT JOIN u ON u.store_id = r.store_id AND u.sale_day = r.sale_day
+ORDER BY r.store_id, r.sale_day
+"""

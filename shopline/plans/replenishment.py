@@ -73,3 +73,8 @@ def restock(spark: SparkSession, folder: str) -> DataFrame:
     paths = write_outputs(new_output_dir(spark, "restock"), {"store_inventory": P.restock(t)})
     return read_output(spark, paths, "store_inventory").select("store_id", "barcode_number", "stock_quantity")
 
+
+
+def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier: orders placed, pending and received, and received versus ordered units."""
+    return P.supplier_fill_rate(load_tables(spark, folder))

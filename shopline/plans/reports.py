@@ -66,3 +66,8 @@ def top_skus_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def store_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts, revenue, stock value and range in stock per store."""
     return reports.store_scorecard(load_tables(spark, folder))
+
+
+def store_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and day: receipts, receipt total, distinct customers, units and line revenue."""
+    return reports.store_day_summary(load_tables(spark, folder))

@@ -75,6 +75,8 @@ CASES = {
     "auto_reorder_unsourced": (PP.auto_reorder_unsourced, P.AUTO_REORDER_UNSOURCED_SQL),
     "receive_supply_records": (PP.receive_supply_records, P.RECEIVE_SUPPLY_RECORDS_SQL),
     "restock": (PP.restock, P.RESTOCK_SQL),
+    "store_day_summary": (PR.store_day_summary, R.STORE_DAY_SUMMARY_SQL),
+    "supplier_fill_rate": (PP.supplier_fill_rate, P.SUPPLIER_FILL_RATE_SQL),
 }
 
 # Listings whose contract fixes the row order: (query, sort key columns, descending?).
@@ -86,6 +88,8 @@ ORDERED = {
     "low_stock": (["stock_quantity"], False),
     "inventory_value": (["inventory_value"], True),
     "top_products_by_store": (["store_id", "ranking"], False),
+    "store_day_summary": (["store_id", "sale_day"], False),
+    "supplier_fill_rate": (["supplier_id"], False),
 }
 
 

@@ -116,3 +116,30 @@ def test_restock_updates_existing_rows_only(spark):
 def test_cheapest_supplier_ties_go_to_lowest_id(spark):
     w = make_tables(spark, wholesaler=[(5, "x", None, [("A", 3)]), (2, "y", None, [("A", 3), ("A", 9)])])
     assert rows_of(P.cheapest_supplier(w["wholesaler"])) == [("A", 2, 3)]
+
+
+def test_supplier_fill_rate_counts_received_orders_only(spark):
+    t = base(
+        spark,
+        wholesaler=[(1, "W1", None, [("A", 500)]), (2, "W2", None, [("A", 500), ("B", 700)]), (3, "W3", None, [])],
+        purchase_order=[
+            (100, 1, 2, TS, [("A", 10), ("B", 4)]),  # received short on A
+            (101, 1, 2, TS, [("B", 6)]),  # named only by a note from the wrong supplier
+            (102, 1, 2, TS, [("A", 5)]),  # no note at all: pending
+            (103, 1, 1, TS, [("A", 8)]),  # received in full, then the note is sent again
+        ],
+        supply_record=[
+            (900, 100, 2, TS, [("A", 7)]),
+            (901, 101, 1, TS, [("B", 6)]),
+            (902, 103, 1, TS, []),
+            (903, 103, 1, TS, [("A", 8)]),
+        ],
+    )
+    got = {r.supplier_id: r for r in P.supplier_fill_rate(t).collect()}
+    w1, w2, w3 = got[1], got[2], got[3]
+    assert (w1.orders, w1.pending_orders, w1.received_orders, w1.ordered_units, w1.received_units) == (1, 0, 1, 8, 8)
+    assert w1.fill_rate == 1.0
+    assert (w2.orders, w2.pending_orders, w2.received_orders, w2.ordered_units, w2.received_units) == (3, 1, 1, 14, 11)
+    assert w2.fill_rate == pytest.approx(11 / 14)
+    assert (w3.orders, w3.pending_orders, w3.received_orders, w3.received_units) == (0, 0, 0, 0)
+    assert w3.fill_rate is None
