@@ -269,6 +269,51 @@ def store_day_summary(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def dormant_members(t: dict[str, DataFrame], days: int = 90) -> DataFrame:
+    """Loyalty members with no purchase in the last `days` days of the sales history.
+
+    The history ends at the latest sale_date in `sale`, so the report depends
+    on the data rather than on the clock.  A member is dormant when their last
+    purchase is more than `days` days before that end, or when they never
+    bought.  The end is a single scalar aggregate used as a literal; the
+    per-member work is one map-side-combined aggregate and two joins.
+    Columns: customer_id, member_name, phone_number, point, last_purchase and
+    days_idle (calendar days from the last purchase to the end; null if never).
+    """
+    if days < 0:
+        raise ValueError(f"days must not be negative (got {days})")
+    end = t["sale"].agg(F.max("sale_date").alias("end")).first()["end"]
+    last = (
+        t["sale"]
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max("sale_date").alias("last_purchase"))
+    )
+    members = (
+        t["loyalty_member"]
+        .join(t["shopper"].select("customer_id", "phone_number"), "customer_id", "left")
+        .join(last, "customer_id", "left")
+    )
+    if end is None:
+        end_ts = F.lit(None).cast("timestamp_ntz")
+    else:
+        end_ts = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    cutoff = end_ts - F.make_dt_interval(days=F.lit(days))
+    dormant = F.col("last_purchase").isNull() | (F.col("last_purchase") < cutoff)
+    return (
+        members.where(dormant)
+        .select(
+            "customer_id",
+            "member_name",
+            "phone_number",
+            "point",
+            "last_purchase",
+            F.datediff(F.to_date(end_ts), F.to_date("last_purchase")).alias("days_idle"),
+        )
+        .orderBy(F.asc_nulls_first("last_purchase"), "customer_id")
+    )
+
+
 # Reference queries (DuckDB dialect) over the tables registered under their names.
 
 _DISTINCT_LINES = "SELECT DISTINCT sale_id, barcode_number, quantity, unit_price FROM sale_detail"
@@ -444,3 +489,16 @@ SELECT r.store_id, r.sale_day, CAST(r.sale_count AS BIGINT) AS sale_count,
 FROM r LEFT JOIN u ON u.store_id = r.store_id AND u.sale_day = r.sale_day
 ORDER BY r.store_id, r.sale_day
 """
+
+DORMANT_MEMBERS_SQL = """
+WITH e AS (SELECT max(sale_date) AS end_ts FROM sale),
+l AS (SELECT customer_id, max(sale_date) AS last_purchase FROM sale
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT m.customer_id, m.member_name, s.phone_number, m.point, l.last_purchase,
+       CAST(date_diff('day', CAST(l.last_purchase AS DATE), CAST(e.end_ts AS DATE)) AS INTEGER) AS days_idle
+FROM loyalty_member m CROSS JOIN e
+LEFT JOIN shopper s ON s.customer_id = m.customer_id
+LEFT JOIN l ON l.customer_id = m.customer_id
+WHERE l.last_purchase IS NULL OR l.last_purchase < e.end_ts - INTERVAL 90 DAY
+ORDER BY l.last_purchase NULLS FIRST, m.customer_id
+"""

@@ -71,3 +71,8 @@ def store_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def store_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and day: receipts, receipt total, distinct customers, units and line revenue."""
     return reports.store_day_summary(load_tables(spark, folder))
+
+
+def dormant_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with no purchase in the last 90 days of the sales history, with their points."""
+    return reports.dormant_members(load_tables(spark, folder))

@@ -76,6 +76,7 @@ CASES = {
     "receive_supply_records": (PP.receive_supply_records, P.RECEIVE_SUPPLY_RECORDS_SQL),
     "restock": (PP.restock, P.RESTOCK_SQL),
     "store_day_summary": (PR.store_day_summary, R.STORE_DAY_SUMMARY_SQL),
+    "dormant_members": (PR.dormant_members, R.DORMANT_MEMBERS_SQL),
     "supplier_fill_rate": (PP.supplier_fill_rate, P.SUPPLIER_FILL_RATE_SQL),
 }
 

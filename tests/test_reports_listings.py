@@ -148,3 +148,24 @@ def test_lookup_accepts_a_dataframe_of_keys(spark):
     keys = spark.createDataFrame([(5,)], "customer_id long")
     assert [r.sale_id for r in L.purchase_history(t, keys).collect()] == [3, 1]
     assert [r.sale_id for r in L.purchase_history(t, 6).collect()] == [2]
+
+
+def test_dormant_members_boundary_never_bought_and_empty_history(spark):
+    end = dt.datetime(2026, 12, 31, 18, 0, 0)
+    day = dt.timedelta(days=1)
+    # Phones and names are made up for the test.
+    rows = dict(
+        shopper=[(1, "010-1"), (2, "010-2"), (3, "010-3"), (4, "010-4")],
+        loyalty_member=[(1, "exactly ninety", 10), (2, "ninety one", 20), (3, "never", 30), (4, "recent", 40)],
+        sale=[
+            (10, 1, 1, end - 90 * day, 100),
+            (11, 1, 2, end - 91 * day, 100),
+            (12, 1, 4, end - 91 * day, 100),
+            (13, 1, 4, end - day, 100),
+            (14, 1, None, end, 100),
+        ],
+    )
+    got = rows_of(R.dormant_members(make_tables(spark, **rows)), "customer_id", "last_purchase", "days_idle")
+    assert got == [(2, end - 91 * day, 91), (3, None, None)]
+    empty = make_tables(spark, **dict(rows, sale=[]))
+    assert rows_of(R.dormant_members(empty), "customer_id", "days_idle") == [(1, None), (2, None), (3, None), (4, None)]
