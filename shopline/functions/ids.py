@@ -52,6 +52,8 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int | Dat
         start = start.first()["start"]
     offsets = offsets.withColumn("_start", F.lit(int(start)).cast("bigint"))
     within = Window.partitionBy("_bucket").orderBy(*order_by)
+    # `offsets` has one row per range bucket, so its size is fixed by `n`,
+    # never by the data: safe to broadcast at any scale.
     return (
         ranged.join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (F.col("_start") + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
