@@ -310,6 +310,23 @@ def supplier_fill_rate(t: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("supplier_id")
 
 
+def unbooked_receipt_lines(t: dict[str, DataFrame]) -> DataFrame:
+    """Received units that goods receipt cannot book, because the ordering store has no stock row.
+
+    Receiving (`receive_orders` on the stored notes) adds units to existing
+    stock rows only, so a line for a product the store does not list arrives
+    without being counted anywhere.  These lines are listed for follow-up:
+    receipt_id, store_id, barcode_number, supplied_quantity.  One anti-join on
+    (store, barcode) against the stock table; nothing is gathered per store.
+    """
+    lines = receive_orders(t, t["supply_record"]).receipt_lines
+    return (
+        lines.join(t["store_inventory"].select("store_id", "barcode_number"), ["store_id", "barcode_number"], "left_anti")
+        .select("receipt_id", "store_id", "barcode_number", "supplied_quantity")
+        .orderBy("receipt_id", "barcode_number")
+    )
+
+
 # Reference queries (DuckDB dialect) with the standard parameters of the jobs.
 
 _CANDIDATES_SQL = """
@@ -357,7 +374,13 @@ SELECT i.store_id, i.barcode_number, CAST(i.stock_quantity + COALESCE(d.q, 0) AS
 FROM store_inventory i LEFT JOIN d ON d.store_id = i.store_id AND d.barcode_number = i.barcode_number
 """
 
-RECEIVE_SUPPLY_RECORDS_SQL = """
+# Per delivery note and barcode, the first positive quantity the note lists.
+_LISTED_SQL = """
+  SELECT receipt_id, l.barcode_number AS barcode_number, arg_min(l.supplied_quantity, pos) AS q
+  FROM (SELECT receipt_id, unnest(lines) AS l, generate_subscripts(lines, 1) AS pos FROM supply_record)
+  WHERE l.supplied_quantity > 0 GROUP BY receipt_id, l.barcode_number"""
+
+RECEIVE_SUPPLY_RECORDS_SQL = f"""
 WITH j AS (
   SELECT r.receipt_id, r.order_id, r.lines,
          CASE WHEN r.supplier_id NOT IN (SELECT supplier_id FROM wholesaler) THEN 'unknown_supplier'
@@ -373,10 +396,7 @@ s AS (
 ordered AS (
   SELECT s.receipt_id, unnest(o.lines) AS l
   FROM s JOIN purchase_order o ON o.order_id = s.order_id WHERE s.status = 'accepted'),
-listed AS (
-  SELECT receipt_id, l.barcode_number AS barcode_number, arg_min(l.supplied_quantity, pos) AS q
-  FROM (SELECT receipt_id, unnest(lines) AS l, generate_subscripts(lines, 1) AS pos FROM supply_record)
-  WHERE l.supplied_quantity > 0 GROUP BY receipt_id, l.barcode_number),
+listed AS ({_LISTED_SQL}),
 units AS (
   SELECT o.receipt_id, SUM(COALESCE(listed.q, o.l.order_quantity)) AS u
   FROM ordered o LEFT JOIN listed ON listed.receipt_id = o.receipt_id AND listed.barcode_number = o.l.barcode_number
@@ -411,3 +431,20 @@ SELECT w.supplier_id, w.supplier_name,
 FROM wholesaler w LEFT JOIN per ON per.supplier_id = w.supplier_id
 ORDER BY w.supplier_id
 """
+
+UNBOOKED_RECEIPT_LINES_SQL = f"""
+WITH rec AS ({RECEIVE_SUPPLY_RECORDS_SQL}),
+ordered AS (
+  SELECT r.receipt_id, o.store_id, unnest(o.lines) AS l
+  FROM rec r JOIN purchase_order o ON o.order_id = r.order_id WHERE r.status = 'accepted'),
+listed AS ({_LISTED_SQL}),
+got AS (
+  SELECT ordered.receipt_id, ordered.store_id, ordered.l.barcode_number AS barcode_number,
+         CAST(COALESCE(listed.q, ordered.l.order_quantity) AS BIGINT) AS supplied_quantity
+  FROM ordered LEFT JOIN listed
+    ON listed.receipt_id = ordered.receipt_id AND listed.barcode_number = ordered.l.barcode_number)
+SELECT receipt_id, store_id, barcode_number, supplied_quantity FROM got
+WHERE NOT EXISTS (SELECT 1 FROM store_inventory i
+                  WHERE i.store_id = got.store_id AND i.barcode_number = got.barcode_number)
+ORDER BY receipt_id, barcode_number
+"""

@@ -78,3 +78,8 @@ def restock(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplier: orders placed, pending and received, and received versus ordered units."""
     return P.supplier_fill_rate(load_tables(spark, folder))
+
+
+def unbooked_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of accepted goods receipts whose store has no stock row for the product."""
+    return P.unbooked_receipt_lines(load_tables(spark, folder))
