@@ -144,18 +144,22 @@ def bought_together(t: dict[str, DataFrame], text: str = DEFAULT_MILK, n: int =
     """The `n` product names most often in the same sale as a name containing `text`.
 
     Only non-matching names are candidates; together_sale_count counts distinct
-    sales, total_quantity sums the companion lines.  The per-sale test is a
-    semi-join on sale_id against the matching sales, so no sale's lines are
-    ever gathered in one place.
+    sales, total_quantity sums the companion lines.  Lines are read once:
+    units are summed per (sale, name), and whether the sale holds a matching
+    name is a window over those sums per sale, whose size is bounded by the
+    catalogue however many lines a receipt has.
     """
     lines = distinct_lines(t["sale_detail"]).join(
         t["product"].select("barcode_number", "product_name"), "barcode_number"
-    ).withColumn("_match", contains("product_name", text))
-    base = lines.where("_match").select("sale_id")
-    companions = lines.where(~F.col("_match")).join(base, "sale_id", "left_semi")
-    per_sale = companions.groupBy("product_name", "sale_id").agg(F.sum("quantity").alias("q"))
+    )
+    per_sale = lines.groupBy("sale_id", "product_name").agg(F.sum("quantity").alias("q")).withColumn(
+        "_match", contains("product_name", text).cast("int")
+    )
+    companions = per_sale.withColumn("_has", F.max("_match").over(Window.partitionBy("sale_id"))).where(
+        (F.col("_has") == 1) & (F.col("_match") == 0)
+    )
     return (
-        per_sale.groupBy("product_name")
+        companions.groupBy("product_name")
         .agg(F.count(F.lit(1)).alias("together_sale_count"), F.sum("q").alias("total_quantity"))
         .orderBy(F.desc("together_sale_count"), F.desc("total_quantity"), F.asc("product_name"))
         .limit(n)
@@ -174,8 +178,10 @@ def co_purchase_pairs(t: dict[str, DataFrame], text: str = DEFAULT_MILK, n: int
     )
     per_key = lines.groupBy("sale_id", "barcode_number", "product_name").agg(F.count(F.lit(1)).alias("c"))
     per_key = per_key.withColumn("f", F.when(contains("product_name", text), 1).otherwise(0))
-    matching = per_key.where("f = 1").groupBy("sale_id").agg(F.sum("c").alias("m"))
-    pairs = per_key.join(matching, "sale_id").select(
+    # m(s) as a window over the per-(sale, barcode) counts: one pass over the
+    # lines, and a window partition holds at most one row per barcode.
+    with_m = per_key.withColumn("m", F.sum(F.col("c") * F.col("f")).over(Window.partitionBy("sale_id")))
+    pairs = with_m.where(F.col("m") > 0).select(
         "barcode_number", "product_name", (F.col("c") * (F.col("m") - F.col("f") * F.col("c"))).alias("pairs")
     )
     return (
