@@ -133,6 +133,7 @@ class Checkout:
     new_customers: DataFrame
     customer_changes: DataFrame
     refusals: DataFrame
+    points_earned: DataFrame
 
 
 def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | None = None,
@@ -250,6 +251,7 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
         new_customers=new_customers,
         customer_changes=customer_changes,
         refusals=admitted.where(F.col("status") != ACCEPTED),
+        points_earned=earned.select("customer_id", F.col("_earned").cast("bigint").alias("earned")),
     )
 
 

@@ -12,7 +12,7 @@ SUMMARY_COLUMNS = ["cart_id", "accepted_lines", "refused_lines", "total_amount",
 
 
 def run_checkout_stream(spark: SparkSession, folder: str, state_dir: str, feed_path: str | None = None,
-                        files_per_batch: int = 1) -> CheckoutStream:
+                        files_per_batch: int = 1, compact_every: int = 10) -> CheckoutStream:
     """Stream the checkout feed against the tables of `folder`, keeping state in `state_dir`.
 
     The feed is `feed_path` (a folder of Parquet files) when given, else the
@@ -28,7 +28,7 @@ def run_checkout_stream(spark: SparkSession, folder: str, state_dir: str, feed_p
         feed = read_feed(spark, f"{folder.rstrip('/')}/checkout_request", files_per_batch=files_per_batch)
     else:
         feed = read_feed(spark, folder, file_name="checkout_request.parquet", files_per_batch=files_per_batch)
-    stream = CheckoutStream(spark, base, state_dir)
+    stream = CheckoutStream(spark, base, state_dir, compact_every=compact_every)
     stream.run(feed)
     return stream
 

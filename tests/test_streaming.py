@@ -25,15 +25,24 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
     pq.write_table(feed.slice(cuts[2] - 5, n - cuts[2] + 5), f"{held}/part-2.parquet")
 
     state = f"{scratch}/state"
-    first = run_checkout_stream(spark, folder, state, feed_path=feed_dir)
+    # Two batches per full snapshot: the run crosses a compaction and a restart.
+    first = run_checkout_stream(spark, folder, state, feed_path=feed_dir, compact_every=2)
     partial = first.output("cart_summary").count()
     os.rename(f"{held}/part-2.parquet", f"{feed_dir}/part-2.parquet")
-    second = run_checkout_stream(spark, folder, state, feed_path=feed_dir)
+    second = run_checkout_stream(spark, folder, state, feed_path=feed_dir, compact_every=2)
     streamed = sorted(tuple(r) for r in second.output("cart_summary").select(*SUMMARY_COLUMNS).collect())
 
     t = load_tables(spark, folder)
-    batch = sorted(tuple(r) for r in checkout(t, t["checkout_request"]).carts.select(*SUMMARY_COLUMNS).collect())
+    whole = checkout(t, t["checkout_request"])
+    batch = sorted(tuple(r) for r in whole.carts.select(*SUMMARY_COLUMNS).collect())
     assert 0 < partial < len(batch)
     assert streamed == batch
     sale_ids = [r.sale_id for r in second.output("sale").collect()]
     assert len(sale_ids) == len(set(sale_ids))
+
+    final = second.state()
+    for name in ("store_inventory", "shopper", "loyalty_member"):
+        got = sorted(tuple(r) for r in final[name].collect())
+        want = sorted(tuple(r) for r in getattr(whole, name).collect())
+        assert got == want, name
+    assert os.path.isdir(f"{state}/state/1/_COMPLETE")
