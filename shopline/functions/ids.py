@@ -4,7 +4,7 @@ New sales, orders, receipts and customers get consecutive ids in arrival
 order, above every existing id.  A global `row_number()` would put every row in
 one task, so the rows are range-partitioned on the order key, numbered inside
 each partition, and shifted by the running total of the (small) table of
-partition sizes.
+partition sizes.  Only the range partitioning shuffles the rows.
 """
 
 from __future__ import annotations
@@ -51,11 +51,17 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str, start: int | Dat
     if isinstance(start, DataFrame):
         start = start.first()["start"]
     offsets = offsets.withColumn("_start", F.lit(int(start)).cast("bigint"))
-    within = Window.partitionBy("_bucket").orderBy(*order_by)
+    # Each partition of the checkpointed copy holds exactly one range bucket,
+    # so a row's rank inside its bucket is its position after sorting the
+    # partition: the low 33 bits of monotonically_increasing_id (documented
+    # layout: partition id above, record number within the partition below).
+    # No second exchange is needed.
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    placed = ranged.sortWithinPartitions(*order_by).withColumn("_pos", position)
     # `offsets` has one row per range bucket, so its size is fixed by `n`,
     # never by the data: safe to broadcast at any scale.
     return (
-        ranged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_start") + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_bucket", "_offset", "_start")
+        placed.join(F.broadcast(offsets), "_bucket")
+        .withColumn(id_col, (F.col("_start") + F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_bucket", "_offset", "_start", "_pos")
     )
