@@ -320,6 +320,34 @@ def dormant_members(t: dict[str, DataFrame], days: int = 90) -> DataFrame:
     )
 
 
+def shelf_price_drift(t: dict[str, DataFrame]) -> DataFrame:
+    """Per store and barcode, receipt lines sold at a price other than the current shelf price.
+
+    Compares every distinct receipt line with the selling_price its store lists
+    for the barcode now; lines of products the store no longer lists are not
+    compared.  Columns: store_id, barcode_number, shelf_price, lines, units,
+    lowest_price and highest_price of the differing lines, ordered by store and
+    barcode.  Stock rows that are copies count once.  One join per side and
+    one aggregate per (store, barcode), combined map-side.
+    """
+    shelf = t["store_inventory"].select(
+        "store_id", "barcode_number", F.col("selling_price").alias("shelf_price")
+    ).distinct()
+    differing = lines_with_store(t["sale_detail"], t["sale"]).join(shelf, ["store_id", "barcode_number"]).where(
+        F.col("unit_price") != F.col("shelf_price")
+    )
+    return (
+        differing.groupBy("store_id", "barcode_number", "shelf_price")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.min("unit_price").alias("lowest_price"),
+            F.max("unit_price").alias("highest_price"),
+        )
+        .orderBy("store_id", "barcode_number", "shelf_price")
+    )
+
+
 # Reference queries (DuckDB dialect) over the tables registered under their names.
 
 _DISTINCT_LINES = "SELECT DISTINCT sale_id, barcode_number, quantity, unit_price FROM sale_detail"
@@ -508,3 +536,15 @@ LEFT JOIN l ON l.customer_id = m.customer_id
 WHERE l.last_purchase IS NULL OR l.last_purchase < e.end_ts - INTERVAL 90 DAY
 ORDER BY l.last_purchase NULLS FIRST, m.customer_id
 """
+
+SHELF_PRICE_DRIFT_SQL = f"""
+WITH shelf AS (SELECT DISTINCT store_id, barcode_number, selling_price AS shelf_price FROM store_inventory),
+l AS (SELECT s.store_id, d.barcode_number, d.quantity, d.unit_price
+      FROM ({_DISTINCT_LINES}) d JOIN sale s ON s.sale_id = d.sale_id)
+SELECT l.store_id, l.barcode_number, shelf.shelf_price, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, MIN(l.unit_price) AS lowest_price, MAX(l.unit_price) AS highest_price
+FROM l JOIN shelf ON shelf.store_id = l.store_id AND shelf.barcode_number = l.barcode_number
+WHERE l.unit_price <> shelf.shelf_price
+GROUP BY l.store_id, l.barcode_number, shelf.shelf_price
+ORDER BY l.store_id, l.barcode_number, shelf.shelf_price
+"""

@@ -76,3 +76,8 @@ def store_day_summary(spark: SparkSession, folder: str) -> DataFrame:
 def dormant_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members with no purchase in the last 90 days of the sales history, with their points."""
     return reports.dormant_members(load_tables(spark, folder))
+
+
+def shelf_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt lines sold at a price other than the store's current shelf price, per store and barcode."""
+    return reports.shelf_price_drift(load_tables(spark, folder))

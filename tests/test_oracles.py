@@ -77,6 +77,7 @@ CASES = {
     "restock": (PP.restock, P.RESTOCK_SQL),
     "store_day_summary": (PR.store_day_summary, R.STORE_DAY_SUMMARY_SQL),
     "dormant_members": (PR.dormant_members, R.DORMANT_MEMBERS_SQL),
+    "shelf_price_drift": (PR.shelf_price_drift, R.SHELF_PRICE_DRIFT_SQL),
     "supplier_fill_rate": (PP.supplier_fill_rate, P.SUPPLIER_FILL_RATE_SQL),
     "unbooked_receipt_lines": (PP.unbooked_receipt_lines, P.UNBOOKED_RECEIPT_LINES_SQL),
 }
@@ -92,6 +93,7 @@ ORDERED = {
     "top_products_by_store": (["store_id", "ranking"], False),
     "store_day_summary": (["store_id", "sale_day"], False),
     "supplier_fill_rate": (["supplier_id"], False),
+    "shelf_price_drift": (["store_id", "barcode_number"], False),
 }
 
 
