@@ -348,6 +348,40 @@ def shelf_price_drift(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def stock_cover_days(t: dict[str, DataFrame]) -> DataFrame:
+    """Per store and product in stock, days of stock left at the average daily units sold.
+
+    The average is units sold of the product at the store (distinct receipt
+    lines) over the calendar days the whole sales history spans, first to
+    last sale day inclusive; that span is one scalar aggregate.  cover_days =
+    stock_quantity x history_days / units_sold, null for a product the store
+    never sold.  Stock rows that are copies count once.  Columns: store_id,
+    barcode_number, stock_quantity, units_sold, history_days, cover_days;
+    shortest cover first.
+    """
+    span = t["sale"].agg(
+        (F.datediff(F.to_date(F.max("sale_date")), F.to_date(F.min("sale_date"))) + 1).alias("days")
+    ).first()["days"]
+    days = F.lit(span if span is not None else 0).cast("bigint")
+    sold = lines_with_store(t["sale_detail"], t["sale"]).groupBy("store_id", "barcode_number").agg(
+        F.sum("quantity").alias("units_sold")
+    )
+    stock = t["store_inventory"].select("store_id", "barcode_number", "stock_quantity").distinct()
+    units = F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    return (
+        stock.join(sold, ["store_id", "barcode_number"], "left")
+        .select(
+            "store_id",
+            "barcode_number",
+            "stock_quantity",
+            units.alias("units_sold"),
+            days.alias("history_days"),
+            F.when(units > 0, (F.col("stock_quantity") * days).cast("double") / units).alias("cover_days"),
+        )
+        .orderBy(F.asc_nulls_last("cover_days"), "store_id", "barcode_number")
+    )
+
+
 # Reference queries (DuckDB dialect) over the tables registered under their names.
 
 _DISTINCT_LINES = "SELECT DISTINCT sale_id, barcode_number, quantity, unit_price FROM sale_detail"
@@ -548,3 +582,18 @@ WHERE l.unit_price <> shelf.shelf_price
 GROUP BY l.store_id, l.barcode_number, shelf.shelf_price
 ORDER BY l.store_id, l.barcode_number, shelf.shelf_price
 """
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH span AS (SELECT COALESCE(date_diff('day', CAST(min(sale_date) AS DATE), CAST(max(sale_date) AS DATE)) + 1, 0)
+                     AS days FROM sale),
+sold AS (SELECT s.store_id, d.barcode_number, SUM(d.quantity) AS units_sold
+         FROM ({_DISTINCT_LINES}) d JOIN sale s ON s.sale_id = d.sale_id GROUP BY s.store_id, d.barcode_number),
+stock AS (SELECT DISTINCT store_id, barcode_number, stock_quantity FROM store_inventory)
+SELECT stock.store_id, stock.barcode_number, stock.stock_quantity,
+       CAST(COALESCE(sold.units_sold, 0) AS BIGINT) AS units_sold, CAST(span.days AS BIGINT) AS history_days,
+       CASE WHEN COALESCE(sold.units_sold, 0) > 0
+            THEN CAST(stock.stock_quantity * span.days AS DOUBLE) / CAST(sold.units_sold AS DOUBLE) END AS cover_days
+FROM stock CROSS JOIN span
+LEFT JOIN sold ON sold.store_id = stock.store_id AND sold.barcode_number = stock.barcode_number
+ORDER BY cover_days NULLS LAST, stock.store_id, stock.barcode_number
+"""

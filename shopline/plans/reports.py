@@ -81,3 +81,8 @@ def dormant_members(spark: SparkSession, folder: str) -> DataFrame:
 def shelf_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt lines sold at a price other than the store's current shelf price, per store and barcode."""
     return reports.shelf_price_drift(load_tables(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and product, days of stock left at the average daily units sold."""
+    return reports.stock_cover_days(load_tables(spark, folder))

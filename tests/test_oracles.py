@@ -78,6 +78,7 @@ CASES = {
     "store_day_summary": (PR.store_day_summary, R.STORE_DAY_SUMMARY_SQL),
     "dormant_members": (PR.dormant_members, R.DORMANT_MEMBERS_SQL),
     "shelf_price_drift": (PR.shelf_price_drift, R.SHELF_PRICE_DRIFT_SQL),
+    "stock_cover_days": (PR.stock_cover_days, R.STOCK_COVER_DAYS_SQL),
     "supplier_fill_rate": (PP.supplier_fill_rate, P.SUPPLIER_FILL_RATE_SQL),
     "unbooked_receipt_lines": (PP.unbooked_receipt_lines, P.UNBOOKED_RECEIPT_LINES_SQL),
 }
