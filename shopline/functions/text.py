@@ -32,10 +32,15 @@ def contains(col: Column | str, text: str) -> Column:
     return F.translate(column, UPPER, LOWER).like(contains_pattern(text))
 
 
+def trimmed(col: Column | str) -> Column:
+    """`col` without surrounding white space of any script (full-width and no-break spaces too)."""
+    column = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")
+
+
 def strip_blank(col: Column | str) -> Column:
     """`col` without surrounding white space; null when nothing is left."""
-    column = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(column, r"^\s+|\s+$", "")
+    stripped = trimmed(col)
     return F.when(stripped != "", stripped)
 
 

@@ -124,7 +124,8 @@ def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts:
 
     demand = valid.groupBy(*KEY).agg(F.sum("quantity").alias("_demand"), F.max("_stock").alias("_s"))
     contended = demand.where(F.col("_demand") > F.col("_s")).select(*KEY, F.lit(True).alias("_contended"))
-    valid = valid.join(contended, KEY, "left")
+    # Joined once; the branches below read the stored copy.
+    valid = cut_lineage(valid.join(contended, KEY, "left"))
 
     fits_all = valid.where(F.col("_contended").isNull()).withColumn("status", F.lit(ACCEPTED))
     hard = valid.where(F.col("_contended"))
@@ -136,7 +137,12 @@ def admit_lines(carts: DataFrame, store: DataFrame, inventory: DataFrame, salts:
     salted = hard.where(F.col("quantity") <= F.col("_stock")).withColumns(
         {"_limit": limit, "_salt": F.pmod(F.xxhash64("cart_id", "line_no"), F.lit(salts))}
     )
-    first_pass = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+    # The join left the lines partitioned by store and barcode, which would satisfy the window as it is;
+    # only an explicit exchange spreads a popular product over the salts.
+    first_pass = cut_lineage(
+        salted.repartition(*group, "_salt")
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+    )
     beyond_first = first_pass.where(F.col("_r") > F.col("_limit")).withColumn("status", F.lit(INSUFFICIENT))
     second_pass = (
         first_pass.where(F.col("_r") <= F.col("_limit"))

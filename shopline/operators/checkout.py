@@ -102,20 +102,23 @@ def resolve_customers(carts: DataFrame, shopper: DataFrame) -> DataFrame:
     `carts` holds the posted carts (cart_id, phone, enroll).  customer_id is set
     for existing customers only.
     """
-    posted = carts.select("cart_id", strip_blank("phone").alias("phone"), "enroll")
+    carts = carts.select("cart_id", strip_blank("phone").alias("phone"), "enroll")
+    # Carts without a phone are many; joined on their null they would all meet in one task.
+    anonymous = carts.where("phone is null").select(
+        "cart_id", "phone", "enroll", F.lit(ANONYMOUS).alias("resolution"), F.lit(None).cast("bigint").alias("customer_id"))
+    posted = carts.where("phone is not null")
     known = lowest_id_per_phone(shopper).select(F.col("phone_number").alias("phone"), "customer_id")
     resolved = posted.join(known, "phone", "left")
-    new = resolved.where(F.col("phone").isNotNull() & F.col("customer_id").isNull())
+    new = resolved.where(F.col("customer_id").isNull())
     first = new.groupBy("phone").agg(F.min("cart_id").alias("_first"))
     resolved = resolved.join(first, "phone", "left")
     resolution = (
-        F.when(F.col("phone").isNull(), F.lit(ANONYMOUS))
-        .when(F.col("customer_id").isNotNull(), F.lit(EXISTING))
+        F.when(F.col("customer_id").isNotNull(), F.lit(EXISTING))
         .when(F.col("cart_id") != F.col("_first"), F.lit(CREATED_EARLIER))
         .when(F.col("enroll"), F.lit(CREATED_MEMBER))
         .otherwise(F.lit(CREATED_NON_MEMBER))
     )
-    return resolved.select("cart_id", "phone", "enroll", resolution.alias("resolution"), "customer_id")
+    return resolved.select("cart_id", "phone", "enroll", resolution.alias("resolution"), "customer_id").unionByName(anonymous)
 
 
 @dataclass
@@ -170,9 +173,13 @@ def checkout(t: dict[str, DataFrame], requests: DataFrame, sale_start: int | Non
 
     members = t["loyalty_member"].select("customer_id", F.lit(True).alias("_member")).distinct()
     by_phone = new_customers.select("phone", F.col("customer_id").alias("_new_id"), F.col("is_member").alias("_new_member"))
+    # Each kind of cart takes only the join it needs, so no null phone or customer id is shuffled.
+    is_new = F.col("resolution").isin(CREATED_MEMBER, CREATED_NON_MEMBER, CREATED_EARLIER)
+    of_new = resolutions.where(is_new).join(by_phone, "phone", "left").withColumn("_member", F.lit(None).cast("boolean"))
+    of_known = resolutions.where(F.col("resolution") == EXISTING).join(members, "customer_id", "left")
+    of_nobody = resolutions.where(F.col("resolution") == ANONYMOUS)
     per_cart = (
-        resolutions.join(by_phone, "phone", "left")
-        .join(members, "customer_id", "left")
+        of_new.unionByName(of_known, allowMissingColumns=True).unionByName(of_nobody, allowMissingColumns=True)
         .select(
             "cart_id",
             "store_id",

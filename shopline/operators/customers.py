@@ -15,16 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopline.functions.ids import assign_ids, next_id
+from shopline.functions.text import trimmed
 from shopline.operators.checkout import lowest_id_per_phone
 
 CREATED, PROMOTED, ALREADY_MEMBER, ALREADY_NON_MEMBER = "created", "promoted", "already_member", "already_non_member"
 
 
-def trimmed(col: str) -> Column:
-    """`col` without surrounding white space (an empty phone stays empty)."""
-    return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
-
-
 @dataclass
 class Registration:
     outcomes: DataFrame

@@ -252,7 +252,8 @@ class Rekey:
 def rekey_cascade(t: dict[str, DataFrame], table: str, mapping: DataFrame) -> Rekey:
     """Renumber the primary key of `table` by `mapping` (old, new) in it and every referring table.
 
-    Values without a mapping (dangling references) stay as they are; no row is
+    References inside lists (price lists, order and receipt lines) follow too; lists keep
+    their order and repeats.  Values without a mapping (dangling references) stay as they are; no row is
     added or removed.  The report gives row_count and rows_rekeyed per table.
     """
     pk = _primary(table)
@@ -272,9 +273,36 @@ def rekey_cascade(t: dict[str, DataFrame], table: str, mapping: DataFrame) -> Re
                 F.count_if(F.col("_new").isNotNull()).cast("bigint").alias("rows_rekeyed"),
             ).select(F.lit(name).alias("table_name"), "row_count", "rows_rekeyed")
         )
+    for ref in REFERENCES:
+        if ref.parent == table and ref.nested is not None:
+            new[ref.child], changed = _rekey_elements(new[ref.child], ref, pairs)
+            report.append(changed)
     return Rekey(tables=new, report=reduce(DataFrame.unionByName, report))
 
 
+def _rekey_elements(child: DataFrame, ref: Reference, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace `ref.column` in the list elements of `child`, and report how many rows changed.
+
+    Only the distinct keys of a row's list are looked up; they come back as one small map per row.
+    """
+    pk = _primary(ref.child)
+    keys = child.select(pk, F.explode(F.array_distinct(f"{ref.nested}.{ref.column}")).alias("_old"))
+    found = keys.distinct().join(pairs, "_old").groupBy(pk).agg(
+        F.map_from_entries(F.collect_list(F.struct("_old", "_new"))).alias("_names"))
+    joined = child.join(found, pk, "left")
+    # A null key would make the whole map lookup null, so it falls back to itself.
+    renamed = F.transform(ref.nested, lambda e: F.when(e.isNotNull(), e.withField(
+        ref.column, F.coalesce(F.col("_names")[e[ref.column]], e[ref.column]))))
+    after = joined.select(*[
+        F.when(F.col("_names").isNull(), F.col(c)).otherwise(renamed).cast(child.schema[c].dataType).alias(c)
+        if c == ref.nested else F.col(c) for c in child.columns])
+    report = joined.agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.count_if(F.col("_names").isNotNull()).cast("bigint").alias("rows_rekeyed"),
+    ).select(F.lit(ref.child).alias("table_name"), "row_count", "rows_rekeyed")
+    return after, report
+
+
 UNKNOWN_SALE, UNKNOWN_PRODUCT, BAD_QUANTITY, BAD_PRICE = "unknown_sale", "unknown_product", "bad_quantity", "bad_price"
 CONFLICTING_KEY, REPEATED = "conflicting_key", "repeated"
 

@@ -325,7 +325,8 @@ def shelf_price_drift(t: dict[str, DataFrame]) -> DataFrame:
 
     Compares every distinct receipt line with the selling_price its store lists
     for the barcode now; lines of products the store no longer lists are not
-    compared.  Columns: store_id, barcode_number, shelf_price, lines, units,
+    compared.  Lines are summed per price first, so a best seller is joined as a
+    few rows.  Columns: store_id, barcode_number, shelf_price, lines, units,
     lowest_price and highest_price of the differing lines, ordered by store and
     barcode.  Stock rows that are copies count once.  One join per side and
     one aggregate per (store, barcode), combined map-side.
@@ -333,14 +334,15 @@ def shelf_price_drift(t: dict[str, DataFrame]) -> DataFrame:
     shelf = t["store_inventory"].select(
         "store_id", "barcode_number", F.col("selling_price").alias("shelf_price")
     ).distinct()
-    differing = lines_with_store(t["sale_detail"], t["sale"]).join(shelf, ["store_id", "barcode_number"]).where(
-        F.col("unit_price") != F.col("shelf_price")
+    sold = lines_with_store(t["sale_detail"], t["sale"]).groupBy("store_id", "barcode_number", "unit_price").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )
+    differing = sold.join(shelf, ["store_id", "barcode_number"]).where(F.col("unit_price") != F.col("shelf_price"))
     return (
         differing.groupBy("store_id", "barcode_number", "shelf_price")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("units"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
             F.min("unit_price").alias("lowest_price"),
             F.max("unit_price").alias("highest_price"),
         )

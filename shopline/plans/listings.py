@@ -1,7 +1,7 @@
 """Listing jobs: load the tables of a folder and run one listing or lookup.
 
-Lookups of one key pick it from the data (the smallest id, say) as a one-row
-DataFrame, so the choice stays on the cluster and no value is hard-wired.
+Lookups of one key pick it from the data (the smallest id, say).  That one value is
+read first, so that the lookup itself filters the Parquet scan by it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def list_sales(spark: SparkSession, folder: str) -> DataFrame:
 def sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the first receipt that has lines."""
     t = load_tables(spark, folder)
-    return L.sale_lines(t, L.smallest(t["sale_detail"], "sale_id"))
+    return L.sale_lines(t, L.smallest(t["sale_detail"], "sale_id").first()[0])
 
 
 def list_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def list_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stock of the store with the smallest id."""
     t = load_tables(spark, folder)
-    return L.inventory_by_store(t, L.smallest(t["store"], "store_id"))
+    return L.inventory_by_store(t, L.smallest(t["store"], "store_id").first()[0])
 
 
 def low_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def purchase_order_status(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the order with the smallest id."""
     t = load_tables(spark, folder)
-    return L.purchase_order_lines(t, L.smallest(t["purchase_order"], "order_id"))
+    return L.purchase_order_lines(t, L.smallest(t["purchase_order"], "order_id").first()[0])
 
 
 def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def list_products(spark: SparkSession, folder: str) -> DataFrame:
 def product_by_barcode(spark: SparkSession, folder: str) -> DataFrame:
     """The product with the smallest barcode."""
     t = load_tables(spark, folder)
-    return L.product_by_barcode(t, L.smallest(t["product"], "barcode_number"))
+    return L.product_by_barcode(t, L.smallest(t["product"], "barcode_number").first()[0])
 
 
 def products_by_brand(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,4 +104,4 @@ def customers_by_phone(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts of the customer with the smallest id that has sales, newest first."""
     t = load_tables(spark, folder)
-    return L.purchase_history(t, L.smallest(t["sale"], "customer_id"))
+    return L.purchase_history(t, L.smallest(t["sale"], "customer_id").first()[0])

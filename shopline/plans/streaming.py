@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopline.session import new_output_dir, path_exists
+from shopline.session import is_folder, new_output_dir, path_exists
 from shopline.sources.tables import load_tables
 from shopline.streaming.checkout_stream import CheckoutStream, read_feed
 
@@ -12,28 +12,30 @@ SUMMARY_COLUMNS = ["cart_id", "accepted_lines", "refused_lines", "total_amount",
 
 
 def run_checkout_stream(spark: SparkSession, folder: str, state_dir: str, feed_path: str | None = None,
-                        files_per_batch: int = 1, compact_every: int = 10) -> CheckoutStream:
+                        files_per_batch: int | None = None, compact_every: int = 10) -> CheckoutStream:
     """Stream the checkout feed against the tables of `folder`, keeping state in `state_dir`.
 
     The feed is `feed_path` (a folder of Parquet files) when given, else the
     folder's own `checkout_request` table.  Running again with the same
-    `state_dir` resumes where the last run stopped.
+    `state_dir` resumes where the last run stopped.  Without any feed nothing is applied.
     """
     base = load_tables(spark, folder)
-    if feed_path is not None:
-        feed = read_feed(spark, feed_path, files_per_batch=files_per_batch)
-    elif path_exists(spark, f"{folder.rstrip('/')}/checkout_request") and not path_exists(
-        spark, f"{folder.rstrip('/')}/checkout_request.parquet"
-    ):
-        feed = read_feed(spark, f"{folder.rstrip('/')}/checkout_request", files_per_batch=files_per_batch)
-    else:
-        feed = read_feed(spark, folder, file_name="checkout_request.parquet", files_per_batch=files_per_batch)
+    folder = folder.rstrip("/")
+    stored = f"{folder}/checkout_request"
     stream = CheckoutStream(spark, base, state_dir, compact_every=compact_every)
-    stream.run(feed)
+    if feed_path is None:
+        feed_path = next((p for p in (f"{stored}.parquet", stored) if is_folder(spark, p)), None)
+    if feed_path is not None:
+        stream.run(read_feed(spark, feed_path, files_per_batch=files_per_batch))
+    elif path_exists(spark, f"{stored}.parquet"):
+        stream.run(read_feed(spark, folder, file_name="checkout_request.parquet", files_per_batch=files_per_batch))
     return stream
 
 
 def checkout_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per cart, as applied by the streaming till: accepted and refused lines, total, points."""
-    stream = run_checkout_stream(spark, folder, new_output_dir(spark, "checkout_stream"))
+    state_dir = new_output_dir(spark, "checkout_stream")
+    stream = run_checkout_stream(spark, folder, state_dir)
+    if not path_exists(spark, f"{state_dir}/cart_summary"):
+        return spark.createDataFrame([], ", ".join(f"{c} long" for c in SUMMARY_COLUMNS))
     return stream.output("cart_summary").select(*SUMMARY_COLUMNS)

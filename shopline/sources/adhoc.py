@@ -14,6 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 _LEADING = re.compile(r"^(\s+|--[^\n]*(\n|$)|/\*.*?\*/)*", re.S)
+# A final semicolon with nothing but comments behind it.
+_END = re.compile(r";\s*((--[^\n]*(\n|$)|/\*.*?\*/|;)\s*)*$", re.S)
 _WRITES = re.compile(r"\b(INSERT|UPDATE|DELETE|MERGE|CREATE|DROP|ALTER|TRUNCATE|REPLACE)\b", re.I)
 
 
@@ -29,13 +31,15 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
 
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], statement: str) -> DataFrame:
     """Run a read-only statement over `tables` and return its rows as a DataFrame."""
-    body = _LEADING.sub("", statement).rstrip().rstrip(";").rstrip()
-    first = body.split(None, 1)[0].upper() if body else ""
-    if first not in ("SELECT", "WITH"):
+    body = _LEADING.sub("", statement).rstrip()
+    end = _END.search(body)
+    if end and body.count("'", 0, end.start()) % 2 == 0:  # else the semicolon is part of a text
+        body = body[: end.start()]
+    if not re.match(r"(SELECT|WITH)\b", body, re.I):
         raise WriteRefused("only SELECT or WITH queries are allowed")
     register_views(spark, tables)
     try:
-        return spark.sql(f"SELECT * FROM ({body}) AS adhoc_result")
+        return spark.sql(f"SELECT * FROM ({body}\n) AS adhoc_result")
     except PySparkException as err:
         if _WRITES.search(body):
             raise WriteRefused("the statement is not a read-only query") from err

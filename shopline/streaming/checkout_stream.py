@@ -16,9 +16,9 @@ a batch starts without lineage and survives the loss of executors.
 
 Each batch's sales, lines, refusals, cart summary and deltas are written under
 `batch=n` with overwrite: a batch replayed after a restart rewrites the same
-files, so no cart is lost or counted twice.  Carts arrive in cart_id order;
-the marks keep the highest applied cart_id, so a redelivered copy arriving in
-a later batch is ignored.
+files, so no cart is lost or counted twice.  The ids of all carts applied are
+kept per batch, so a redelivered copy in a later batch is ignored and a new
+cart counts whatever its id and the order of the files.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shopline.operators.admission import ACCEPTED, KEY, distinct_carts
 from shopline.operators.checkout import checkout
 from shopline.schema import SCHEMAS
-from shopline.session import path_exists
+from shopline.session import cut_lineage, path_exists
 
 STATE_TABLES = ("store_inventory", "shopper", "loyalty_member")
 OUTPUTS = ("sale", "sale_detail", "cart_summary", "refused_lines")
@@ -39,14 +39,14 @@ DELTAS = {
     "new_members": SCHEMAS["loyalty_member"],
     "earned": "customer_id long, earned long",
 }
-MARKS = "sale_id long, customer_id long, cart_id long"
+MARKS = "sale_id long, customer_id long"
 
 
 def _base_marks(t: dict[str, DataFrame]) -> dict:
-    """High-water marks of the base tables: last sale id, last customer id, no cart applied yet."""
+    """High-water marks of the base tables: last sale id, last customer id."""
     sale = t["sale"].agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("m")).first()["m"]
     customer = t["shopper"].agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
-    return {"sale_id": sale, "customer_id": customer, "cart_id": None}
+    return {"sale_id": sale, "customer_id": customer}
 
 
 def apply_deltas(state: dict[str, DataFrame], deltas: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -125,10 +125,12 @@ class CheckoutStream:
         t = self.state_before(batch_id)
         marks = self._marks_before(batch_id)
         carts = distinct_carts(batch)
-        if marks["cart_id"] is not None:
-            carts = carts.where(F.col("cart_id") > F.lit(marks["cart_id"]))
+        applied = [self._batch_path("applied", b) for b in range(batch_id)]
+        if applied:
+            carts = cut_lineage(carts.join(self.spark.read.schema("cart_id long").parquet(*applied), "cart_id", "left_anti"))
         result = checkout(t, carts, sale_start=marks["sale_id"] + 1, customer_start=marks["customer_id"] + 1)
         outputs = {
+            "applied": carts.select("cart_id"),
             "sale": result.sale,
             "sale_detail": result.sale_detail,
             "cart_summary": result.carts,
@@ -148,11 +150,9 @@ class CheckoutStream:
             self._compact(batch_id)
         last_sale = self.spark.read.parquet(self._batch_path("sale", batch_id)).agg(F.max("sale_id")).first()[0]
         last_customer = result.new_customers.agg(F.max("customer_id")).first()[0]
-        last_cart = carts.agg(F.max("cart_id")).first()[0]
         marks = {
             "sale_id": last_sale if last_sale is not None else marks["sale_id"],
             "customer_id": last_customer if last_customer is not None else marks["customer_id"],
-            "cart_id": last_cart if last_cart is not None else marks["cart_id"],
         }
         self.spark.createDataFrame([marks], MARKS).write.mode("overwrite").parquet(self._batch_path("marks", batch_id))
 
@@ -190,13 +190,17 @@ class CheckoutStream:
         return self.spark.read.parquet(f"{self.state_dir}/{name}")
 
 
-def read_feed(spark: SparkSession, path: str, file_name: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, file_name: str | None = None,
+              files_per_batch: int | None = None) -> DataFrame:
     """The checkout feed as a stream of Parquet files under `path`.
 
     `file_name` limits the stream to files of that name, for a feed stored as
-    one file among other tables.
+    one file among other tables.  Without `files_per_batch` all files present
+    are one micro-batch, so their carts apply in cart order.
     """
-    reader = spark.readStream.schema(SCHEMAS["checkout_request"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS["checkout_request"])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_name is not None:
         reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and helpers to build small tables."""
+"""Shared fixtures: one local Spark session and the test-table folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 
 import pytest
 
-from shopline.schema import SCHEMAS
 from shopline.session import build_session
 
 
@@ -28,14 +27,3 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="shopline-test-")
-
-
-def make_tables(spark, **rows):
-    """All twelve tables, empty unless rows are given as lists of tuples in schema order."""
-    return {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SCHEMAS.items()}
-
-
-def rows_of(df, *cols):
-    """Rows of `df` as a sorted list of tuples (optionally only some columns)."""
-    picked = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in picked.collect())

@@ -10,7 +10,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import make_tables, rows_of
+from retail_rows import make_tables, rows_of
 from shopline.operators import checkout as C
 from shopline.operators.admission import admit_lines, distinct_carts
 from till_model import run_till

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import make_tables, rows_of
+from retail_rows import make_tables, rows_of
 from shopline.functions.ids import assign_ids, floor_div
 from shopline.operators import integrity as I
 
@@ -146,3 +146,16 @@ def test_totals_follow_distinct_lines(spark):
     )
     assert rows_of(I.recompute_sale_totals(t), "sale_id", "total_amount") == [(1, 30), (2, 0)]
     assert rows_of(I.sale_total_mismatches(t)) == [(1, 1, 99, 30, 69)]
+
+
+def test_rekeyed_products_keep_their_place_in_lists(spark):
+    t = make_tables(
+        spark,
+        product=[("a", "tea", None, None, 1), ("b", "rice", None, None, 1)],
+        wholesaler=[(1, "w", None, [("b", 5), ("a", 3), ("b", 4)]), (2, "x", None, []), (3, "y", None, [("zz", 1)])],
+        purchase_order=[(7, 1, 1, None, [("a", 2), ("a", 1)])],
+    )
+    new = I.rekey_cascade(t, "product", spark.createDataFrame([("a", "A"), ("b", "B")], "old string, new string")).tables
+    lists = {r[0]: [tuple(e) for e in r[1]] for r in new["wholesaler"].select("supplier_id", "offers").collect()}
+    assert lists == {1: [("B", 5), ("A", 3), ("B", 4)], 2: [], 3: [("zz", 1)]}
+    assert [tuple(e) for e in new["purchase_order"].first()["lines"]] == [("A", 2), ("A", 1)]

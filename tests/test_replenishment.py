@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import make_tables, rows_of
+from retail_rows import make_tables, rows_of
 from shopline.operators import replenishment as P
 
 TS = dt.datetime(2026, 6, 1, 9, 0, 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import make_tables, rows_of
+from retail_rows import make_tables, rows_of
 from shopline.functions.text import contains
 from shopline.operators import listings as L
 from shopline.operators import reports as R

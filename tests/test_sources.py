@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import make_tables
+from retail_rows import make_tables
 from shopline.schema import OPTIONAL, REQUIRED, TABLES
 from shopline.sources.adhoc import WriteRefused, adhoc_sql
 from shopline.sources.tables import MissingTables, load_report, load_tables, table_row_counts, write_tables
@@ -63,3 +63,11 @@ def test_adhoc_sql_reads_and_refuses_writes(spark):
         with pytest.raises(WriteRefused):
             adhoc_sql(spark, t, statement)
     assert spark.table("brand").count() == 2
+
+
+def test_adhoc_takes_ordinary_statements(spark):
+    t = make_tables(spark, brand=[(1, "a;b"), (2, "c")])
+    for text in ("SELECT*FROM brand", "select * from brand -- all", "SELECT * FROM brand; -- all\n",
+                 "WITH b AS (SELECT * FROM brand) SELECT * FROM b;;"):
+        assert adhoc_sql(spark, t, text).count() == 2
+    assert adhoc_sql(spark, t, "SELECT brand_name FROM brand WHERE brand_name = 'a;b'").count() == 1

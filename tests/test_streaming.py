@@ -7,7 +7,8 @@ import os
 import pyarrow.parquet as pq
 
 from shopline.operators.checkout import checkout
-from shopline.plans.streaming import SUMMARY_COLUMNS, run_checkout_stream
+from shopline.plans.checkout import checkout_batch
+from shopline.plans.streaming import SUMMARY_COLUMNS, checkout_stream, run_checkout_stream
 from shopline.sources.tables import load_tables
 
 
@@ -46,3 +47,33 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
         want = sorted(tuple(r) for r in getattr(whole, name).collect())
         assert got == want, name
     assert os.path.isdir(f"{state}/state/1/_COMPLETE")
+
+
+def _feed_copy(data_root, scratch):
+    """A folder with links to all stored tables but the feed, and the feed itself."""
+    source, folder = f"{data_root}/sf0.001", f"{scratch}/tables"
+    os.makedirs(folder)
+    for name in os.listdir(source):
+        if not name.startswith("checkout_request"):
+            os.symlink(f"{source}/{name}", f"{folder}/{name}")
+    return folder, pq.read_table(f"{source}/checkout_request.parquet")
+
+
+def test_later_ids_in_older_files_lose_no_cart(spark, data_root, scratch):
+    folder, feed = _feed_copy(data_root, scratch)
+    half = feed.num_rows // 2
+    os.makedirs(f"{folder}/checkout_request.parquet")
+    for name, part, time in (("late", feed.slice(half), 1_000_000), ("early", feed.slice(0, half), 2_000_000)):
+        path = f"{folder}/checkout_request.parquet/{name}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (time, time))
+    got = {tuple(r) for r in checkout_stream(spark, folder).collect()}
+    assert got == {tuple(r) for r in checkout_batch(spark, folder).select(*SUMMARY_COLUMNS).collect()}
+    one_by_one = run_checkout_stream(spark, folder, f"{scratch}/single", files_per_batch=1)
+    assert {r["cart_id"] for r in one_by_one.output("cart_summary").collect()} == {r[0] for r in got}
+
+
+def test_absent_feed_gives_no_carts(spark, data_root, scratch):
+    folder, _ = _feed_copy(data_root, scratch)
+    result = checkout_stream(spark, folder)
+    assert result.columns == SUMMARY_COLUMNS and result.count() == 0
