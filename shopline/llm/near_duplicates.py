@@ -6,9 +6,10 @@ sparse product of the document-by-shingle incidence matrix with its transpose,
 cut down to blocks that can hold a link:
 
 1. Each set is ordered by a global order, rare shingles first, and only its
-   first n - ceil(t n) + 1 shingles are indexed: two sets that reach the
-   threshold always share one of them.
-2. Documents that share an indexed shingle join the block of the earliest
+   first n - ceil(t n) + 1 + n/20 shingles are indexed: two sets that reach the
+   threshold t always share more than a twentieth of the smaller size among them.
+   Sets that share fewer indexed shingles with all others together drop out.
+2. Sets that share an indexed shingle join the block of the earliest
    document with that shingle (its hub).  Every possible link lies inside a block, and
    a document enters few blocks, so no list of pairs is ever written.
 3. Each member is compared with its hub.  Members that link to the hub are
@@ -26,14 +27,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopline.llm.components import connected_components
 from shopline.llm.text import chunks, shingle_hashes, shingle_sets, word_hashes
-from shopline.session import cut_lineage
+from shopline.session import stored
 
 # Cells of the table of shingle frequencies (one byte each when sent to the tasks).
 FREQUENCY_BITS = 18
 TILE_DOCUMENTS = 4096
+# One in so many shingles is indexed beyond the least that finds every link.
+SPARE = 20
 
 
 def _frequency_cells(docs: DataFrame) -> np.ndarray:
@@ -88,26 +92,32 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _indexed(docs: DataFrame, order: np.ndarray, threshold_pct: int) -> DataFrame:
-    """The rare end of every set: rows (shingle, doc_id).  Repeats of a set within a task are left out."""
+    """The rare end of every set: rows (shingle, set_id).  Repeats of a set within a task are left out."""
     cells = docs.sparkSession.sparkContext.broadcast(order)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for frame in frames:
             shingles, owners = [], []
-            for doc_id, own in zip(frame["doc_id"], shingle_sets(frame["text"])):
+            for own in shingle_sets(frame["text"]):
                 if not len(own) or (key := set_id(own)) in seen:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(key)
-                keep = len(own) - -(-threshold_pct * len(own) // 100) + 1
+                keep = len(own) - -(-threshold_pct * len(own) // 100) + 1 + len(own) // SPARE
                 rank = cells.value[own >> np.uint64(64 - FREQUENCY_BITS)]
                 shingles.append(own[np.argsort(rank, kind="stable")[:keep]])
-                owners.append(np.full(keep, doc_id, dtype=np.int64))
+                owners.append(np.full(len(shingles[-1]), key, dtype=np.int64))
             if shingles:
-                yield pd.DataFrame({"shingle": np.concatenate(shingles).view(np.int64), "doc_id": np.concatenate(owners)})
+                yield pd.DataFrame({"shingle": np.concatenate(shingles).view(np.int64), "set_id": np.concatenate(owners)})
 
-    return docs.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long")
+    return docs.select("text").mapInPandas(index, "shingle long, set_id long")
+
+
+def _in_several_sets(index: DataFrame) -> DataFrame:
+    """The rows (shingle, set_id) whose shingle is in more than one set."""
+    columns = index.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
+    return index.join(columns.select("shingle"), "shingle")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -171,20 +181,28 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 75) -> DataFrame:
     link with nothing; a text of one to four words is a single shingle.  Rows
     without a doc_id come back with a null component.  An empty table gives an empty result.
     """
-    signatures = cut_lineage(_signatures(docs))
+    signatures = stored(_signatures(docs), "signatures")
     known = signatures.where("set_id is not null and doc_id is not null")
-    first = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    first = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     index = _indexed(docs.where("doc_id is not null"), _frequency_cells(docs), threshold_pct)
-    hubs = index.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    shared = index.join(hubs, "shingle").where("doc_id <> hub").select("hub", "doc_id").distinct()
-    named = known.select("doc_id", "set_id")
-    blocks = cut_lineage(
-        shared.join(named, "doc_id")
-        .join(named.select(F.col("doc_id").alias("hub"), F.col("set_id").alias("hub_id")), "hub")
-        .where("set_id <> hub_id").select("hub_id", "set_id").distinct())
+    shared = stored(_in_several_sets(index).distinct(), "shared-shingles")
+    for _ in range(2):
+        # A set that links to a smaller one of size t n still shares this many of the indexed shingles.
+        enough = (shared.groupBy("set_id").agg(F.count("*").alias("k")).join(first, "set_id")
+                  .where(F.col("k") > F.floor(F.col("n") * threshold_pct / (100 * SPARE))).select("set_id"))
+        shared = stored(_in_several_sets(shared.join(enough, "set_id", "left_semi")), "shared-shingles")
+    entries = shared.join(first, "set_id")
+    hubs = entries.groupBy("shingle").agg(F.min_by("set_id", "first_id").alias("hub_id"))
+    # A pair shares at least `need` indexed shingles.  Each side may leave its smallest blocks as long as they
+    # hold less than half of that, and the pair still meets in a block; this drops most chance meetings.
+    own = entries.join(hubs, "shingle").where("set_id <> hub_id").groupBy("hub_id", "set_id", "n").agg(F.count("*").alias("k"))
+    smallest_first = Window.partitionBy("set_id").orderBy("k", "hub_id")
+    need = F.floor(F.col("n") * threshold_pct / (100 * SPARE)) + 1
+    blocks = stored(own.withColumn("left", F.sum("k").over(smallest_first)).where(F.col("left") * 2 > need - 1)
+                    .select("hub_id", "set_id"), "blocks")
 
     wanted = blocks.select("set_id").union(blocks.select("hub_id")).distinct().join(first, "set_id")
-    sets = cut_lineage(_sets(docs.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")))
+    sets = stored(_sets(docs.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")), "sets")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -197,8 +215,8 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 75) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     hub_sets = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("hub_shingles"))
-    members = cut_lineage(blocks.join(sets, "set_id").join(hub_sets, "hub_id")
-                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked")))
+    members = stored(blocks.join(sets, "set_id").join(hub_sets, "hub_id")
+                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked")), "block-members")
 
     # Blocks with members that do not link to the hub: those are compared with all the others.
     sizes = (members.groupBy("hub_id").agg(F.count("*").alias("n"), F.count(F.when(~F.col("linked"), 1)).alias("open"))
