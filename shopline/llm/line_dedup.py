@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopline.llm.text import chunks, inverse_powers, mix, powers, word_hashes
-from shopline.session import cut_lineage
+from shopline.session import stored
 
 # Shorter lines only match lines with the same words: one word is too large a part of them.
 MIN_WORDS = 4
@@ -133,19 +133,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     space and compared without regard to the case of A-Z.  Lines without words never repeat.
     """
     docs = docs.where("doc_id is not null and text is not null")
-    lines = cut_lineage(_lines(docs))
+    lines = stored(_lines(docs), "lines")
     position = F.struct("doc_id", "line_no")
     first = lines.groupBy("line").agg(F.min(position).alias("first"), F.max("keys").alias("keys"))
-    first = cut_lineage(first)
+    first = stored(first, "distinct-lines")
     ends = first.select("line", F.explode("keys").alias("key"))
     shared = ends.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("key")
     near = ends.join(shared, "key").select("line").distinct().join(first, "line").select("line", "first")
-    near = cut_lineage(near)
+    near = stored(near, "near-lines")
 
-    variants = cut_lineage(_variants(docs, near.select("first.*")).distinct())
+    variants = stored(_variants(docs, near.select("first.*")).distinct(), "variants")
     meets = (variants.groupBy("variant").agg(F.min("line").alias("a"), F.max("line").alias("b"))
              .where("a < b").select("variant"))
-    met = cut_lineage(variants.join(meets, "variant").join(near, "line"))
+    met = stored(variants.join(meets, "variant").join(near, "line"), "met-variants")
     # One word replaced: the same place was deleted in both.  One word added: only one of them was shortened.
     same_place = met.groupBy("variant", "deleted").agg(F.min("first").alias("earliest"))
     by_kind = same_place.groupBy("variant").agg(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shopline.session import cut_lineage
+from shopline.session import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -222,7 +222,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFr
     doc_id are placed like any other.  `tokenizer` is a file that every executor can read.  Returns one row per piece:
     doc_id, piece, start, length, ids_crc32, sequence_id and offset (without gaps from 0).
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer, size))
+    pieces = stored(token_pieces(docs, tokenizer, size), "pieces")
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int")
     pieces = pieces.withColumn("group_", group)
     sizes = pieces.groupBy("length", "group_").count()  # at most `size` times RANK_GROUPS rows
