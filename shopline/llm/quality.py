@@ -60,7 +60,7 @@ class QualityModel:
 
 
 def fit_ordinal(index: np.ndarray, value: np.ndarray, owner: np.ndarray, grade: np.ndarray, grades: int,
-                steps: int = 120, decay: float = 1e-4) -> QualityModel:
+                steps: int = 300, decay: float = 1e-4) -> QualityModel:
     """Maximum likelihood fit by Adam on sparse features; thresholds stay ordered through positive gaps."""
     n = max(len(grade), 1)
     params = np.zeros(FEATURES + grades - 1)
