@@ -55,6 +55,14 @@ def cheapest_supplier(wholesaler: DataFrame) -> DataFrame:
     return best.select("barcode_number", "b.supplier_id", "b.supply_price")
 
 
+def unsourced_candidates(t: dict[str, DataFrame], threshold: int = 10) -> DataFrame:
+    """Reorder candidates that no supplier offers."""
+    offered = offers(t["wholesaler"]).select("barcode_number")
+    return reorder_candidates(t, threshold).join(offered, "barcode_number", "left_anti").select(
+        "store_id", "barcode_number", "product_name", "stock_quantity"
+    )
+
+
 @dataclass
 class Reorder:
     lines: DataFrame
@@ -79,9 +87,6 @@ def auto_reorder(t: dict[str, DataFrame], threshold: int = 10, target: int = 40,
     lines = candidates.join(best, "barcode_number").select(
         "store_id", "supplier_id", "barcode_number", (F.lit(target) - F.col("stock_quantity")).alias("order_quantity")
     )
-    unsourced = candidates.join(best, "barcode_number", "left_anti").select(
-        "store_id", "barcode_number", "product_name", "stock_quantity"
-    )
     groups = lines.select("store_id", "supplier_id").distinct()
     start = order_start if order_start is not None else next_id(t["purchase_order"], "order_id")
     numbered = assign_ids(groups, ["store_id", "supplier_id"], "order_id", start)
@@ -90,7 +95,7 @@ def auto_reorder(t: dict[str, DataFrame], threshold: int = 10, target: int = 40,
     orders = order_lines.groupBy("order_id", "store_id", "supplier_id").agg(
         F.sort_array(F.collect_list(F.struct("barcode_number", "order_quantity"))).alias("lines")
     ).select("order_id", "store_id", "supplier_id", date.alias("order_date"), "lines")
-    return Reorder(lines=lines, orders=orders, order_lines=order_lines, unsourced=unsourced)
+    return Reorder(lines=lines, orders=orders, order_lines=order_lines, unsourced=unsourced_candidates(t, threshold))
 
 
 @dataclass
@@ -100,15 +105,8 @@ class PurchaseRequests:
     orders: DataFrame
 
 
-def create_purchase_orders(t: dict[str, DataFrame], requests: DataFrame, order_start: int | None = None,
-                           as_of=None) -> PurchaseRequests:
-    """Validate order requests (request_id, store_id, supplier_id, lines, optional ts).
-
-    A request is rejected as unknown_store, else unknown_supplier, else empty
-    when none of its line elements is offered by its supplier with a positive
-    quantity.  Kept elements of one barcode merge.  Whether the store stocks
-    the product is not checked.
-    """
+def _judged_requests(t: dict[str, DataFrame], requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with the reason to reject them (null if valid), and the merged lines of the valid ones."""
     stores = t["store"].select("store_id", F.lit(True).alias("_store")).distinct()
     suppliers = t["wholesaler"].select("supplier_id", F.lit(True).alias("_supplier")).distinct()
     checked = requests.join(stores, "store_id", "left").join(suppliers, "supplier_id", "left")
@@ -125,14 +123,34 @@ def create_purchase_orders(t: dict[str, DataFrame], requests: DataFrame, order_s
         .when(F.col("_supplier").isNull(), F.lit(UNKNOWN_SUPPLIER))
         .when(F.col("_kept").isNull(), F.lit(EMPTY))
     )
-    judged = checked.join(has_lines, "request_id", "left").withColumn("reason", reason)
-    rejects = judged.where(F.col("reason").isNotNull()).select(
+    return checked.join(has_lines, "request_id", "left").withColumn("reason", reason), lines
+
+
+def _rejects(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select(
         "request_id",
         "store_id",
         "supplier_id",
         "reason",
         F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("line_count"),
     )
+
+
+def rejected_requests(t: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """The order requests that `create_purchase_orders` would reject, with the reason; creates nothing."""
+    return _rejects(_judged_requests(t, requests)[0])
+
+
+def create_purchase_orders(t: dict[str, DataFrame], requests: DataFrame, order_start: int | None = None,
+                           as_of=None) -> PurchaseRequests:
+    """Validate order requests (request_id, store_id, supplier_id, lines, optional ts).
+
+    A request is rejected as unknown_store, else unknown_supplier, else empty
+    when none of its line elements is offered by its supplier with a positive
+    quantity.  Kept elements of one barcode merge.  Whether the store stocks
+    the product is not checked.
+    """
+    judged, lines = _judged_requests(t, requests)
     created = judged.where(F.col("reason").isNull())
     start = order_start if order_start is not None else next_id(t["purchase_order"], "order_id")
     numbered = assign_ids(created.select("request_id"), ["request_id"], "order_id", start)
@@ -149,7 +167,7 @@ def create_purchase_orders(t: dict[str, DataFrame], requests: DataFrame, order_s
         .select("order_id", "store_id", "supplier_id", date.alias("order_date"), "lines", "request_id")
     )
     return PurchaseRequests(
-        lines=lines.select("request_id", "barcode_number", "order_quantity"), rejects=rejects, orders=orders
+        lines=lines.select("request_id", "barcode_number", "order_quantity"), rejects=_rejects(judged), orders=orders
     )
 
 

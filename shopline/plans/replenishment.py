@@ -43,8 +43,7 @@ def auto_reorder(spark: SparkSession, folder: str) -> DataFrame:
 
 def auto_reorder_unsourced(spark: SparkSession, folder: str) -> DataFrame:
     """Low stock that no supplier offers, so auto-reorder skips it."""
-    t = load_tables(spark, folder)
-    return P.auto_reorder(t, THRESHOLD, TARGET).unsourced
+    return P.unsourced_candidates(load_tables(spark, folder), THRESHOLD)
 
 
 def run_receive(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, str]:
@@ -74,7 +73,6 @@ def restock(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, paths, "store_inventory").select("store_id", "barcode_number", "stock_quantity")
 
 
-
 def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplier: orders placed, pending and received, and received versus ordered units."""
     return P.supplier_fill_rate(load_tables(spark, folder))
