@@ -1,30 +1,43 @@
 """Preparing a document table for training: filter, clean, de-duplicate and pack.
 
 Every stage takes the documents that the one before kept and writes its result as
-Parquet; all but the last return documents with their columns unchanged.
+Parquet; all but the last return documents with their columns unchanged, whatever other columns
+they have.  Rows that share a doc_id are kept or removed together by the last two filters, and
+rows without a doc_id stay.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopline.llm import language_id, line_dedup, near_duplicates, queries, toxicity
 from shopline.session import new_output_dir
 
 
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """Documents whose text meets `condition` on the columns that `judge` adds; their own columns cannot clash with those."""
+    return judge(docs.select("text", F.struct("*").alias("document"))).where(condition).select("document.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that are more likely toxic than not."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    """Remove documents that are more likely toxic than not; those without text stay."""
+    model = queries.toxicity_model(spark, sf_dir)
+    return _keep(docs, lambda texts: toxicity.score_toxicity(texts, model), F.col("toxicity") < 0.5)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without letters, and those unlike every language of the corpus."""
+    """Remove documents without letters, and those unlike every language of the corpus.
+
+    If no document names its language, all with a letter stay.
+    """
     languages, profiles = language_id.learn_profiles(docs)
-    found = language_id.identify(docs.select("doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")]),
-                                 languages, profiles)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0)).select(*docs.columns)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _keep(docs, lambda texts: language_id.identify(texts, languages, profiles),
+                 (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,7 +111,9 @@ def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def delete(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            lines = [text.split("\n")[n] for text, own in zip(frame["text"], frame["numbers"]) for n in own]
+            # Of rows that share a doc_id, one may have fewer lines than the other.
+            lines = [line for text, own in zip(frame["text"], map(set, frame["numbers"]))
+                     for n, line in enumerate(text.split("\n")) if n in own]
             for _, group in chunks(lines):
                 hashed = HashedLines(group)
                 whole = hashed.whole()
@@ -128,7 +130,8 @@ def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Positions (doc_id, line_no) of lines that repeat an earlier line.
 
-    `docs` needs doc_id (unique) and text; rows without either have no lines.
+    `docs` needs doc_id and text; rows without either have no lines.  Rows that share a doc_id count as one
+    document: a line stays if the line with its number is new in any of them.
     Lines are split at line feeds and numbered from 0; words are separated by ASCII white
     space and compared without regard to the case of A-Z.  Lines without words never repeat.
     """

@@ -148,7 +148,10 @@ def learn_toxicity(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS,
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add toxicity (0 to 1) to every document; a null or empty text gets the score of a text without terms."""
+    """Add toxicity (0 to 1) to every document, in place of any column of that name.
+
+    A null or empty text gets the score of a text without terms.
+    """
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
