@@ -13,8 +13,9 @@ cut down to blocks that can hold a link:
    document with that shingle (its hub).  Every possible link lies inside a block, and
    a document enters few blocks, so no list of pairs is ever written.
 3. Each member is compared with its hub.  Members that link to the hub are
-   connected already; only the others are multiplied against the block, in
-   tiles of bounded size.  Pairs whose sizes rule the threshold out are skipped.
+   connected already; only the others are multiplied against the block.  Pairs
+   whose sizes rule the threshold out are skipped.  A small block is one group that
+   does both, so its sets are sent once; a large one is cut into tiles of bounded size.
 
 Equal sets are handled once and share a component.
 """
@@ -36,6 +37,8 @@ from shopline.session import stored
 # Cells of the table of shingle frequencies (one byte each when sent to the tasks).
 FREQUENCY_BITS = 18
 TILE_DOCUMENTS = 4096
+# Blocks of at most so many members are compared in one group.
+SMALL_BLOCK = 256
 # One in so many shingles is indexed beyond the least that finds every link.
 SPARE = 20
 
@@ -172,6 +175,58 @@ def block_links(sets: list[np.ndarray], ids: np.ndarray, linked: np.ndarray, pro
     return found
 
 
+def similar_sets(x: np.ndarray, y: np.ndarray, threshold_pct: int) -> bool:
+    """Whether two shingle sets have the wanted Jaccard similarity."""
+    possible = 100 * min(len(x), len(y)) >= threshold_pct * max(len(x), len(y))
+    return bool(possible and reaches(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), threshold_pct))
+
+
+def small_block_links(sets: list[np.ndarray], ids: np.ndarray, hub: int, threshold_pct: int) -> list[tuple[int, int]]:
+    """Links within one block that holds its hub: those with the hub, then those of the other members."""
+    at = int(np.flatnonzero(ids == hub)[0])
+    linked = np.array([similar_sets(s, sets[at], threshold_pct) for s in sets])
+    others = np.flatnonzero(~linked)
+    found = [(int(i), hub) for i in ids[linked] if i != hub]
+    if len(ids) > 2 and len(others):
+        found += block_links(sets, ids, linked, [sets[i] for i in others], ids[others], hub, threshold_pct)
+    return found
+
+
+def _large_block_links(blocks: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """Links (a, b) within blocks of any size; `sets` holds the shingles of their members and hubs."""
+
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similar_sets(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), threshold_pct)
+                          for x, y in zip(a, b)], dtype=bool)
+
+    hub_sets = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("hub_shingles"))
+    members = stored(blocks.join(sets, "set_id").join(hub_sets, "hub_id")
+                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked")), "block-members")
+
+    # Blocks with members that do not link to the hub: those are compared with all the others.
+    sizes = (members.groupBy("hub_id").agg(F.count("*").alias("n"), F.count(F.when(~F.col("linked"), 1)).alias("open"))
+             .where("open > 0 and n > 1")
+             .select("hub_id", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int").alias("tiles")))
+    block = members.join(sizes, "hub_id")
+    tiled = (
+        block.withColumn("tile", F.pmod("set_id", "tiles").cast("int")).withColumn("probe", F.lit(False))
+        .union(block.where("not linked").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
+               .withColumn("probe", F.lit(True)))
+        .drop("tiles").join(sets, "set_id").select("hub_id", "tile", "set_id", "linked", "probe", "shingles"))
+
+    def multiply(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        unpack = lambda rows: [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        base, probes = frame[~frame["probe"]], frame[frame["probe"]]
+        links = [] if base.empty else block_links(
+            unpack(base), base["set_id"].to_numpy(), base["linked"].to_numpy(), unpack(probes),
+            probes["set_id"].to_numpy(), int(key[0]), threshold_pct)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (tiled.groupBy("hub_id", "tile").applyInPandas(multiply, "a long, b long")
+            .union(members.where("linked").select("hub_id", "set_id")))
+
+
 def near_duplicates(docs: DataFrame, threshold_pct: int = 75) -> DataFrame:
     """Near-duplicate component of every document.
 
@@ -204,41 +259,20 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 75) -> DataFrame:
     wanted = blocks.select("set_id").union(blocks.select("hub_id")).distinct().join(first, "set_id")
     sets = stored(_sets(docs.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")), "sets")
 
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            possible = 100 * min(len(x), len(y)) >= threshold_pct * max(len(x), len(y))
-            out.append(bool(possible and reaches(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y),
-                                                 threshold_pct)))
-        return pd.Series(out, dtype=bool)
-
-    hub_sets = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("hub_shingles"))
-    members = stored(blocks.join(sets, "set_id").join(hub_sets, "hub_id")
-                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked")), "block-members")
-
-    # Blocks with members that do not link to the hub: those are compared with all the others.
-    sizes = (members.groupBy("hub_id").agg(F.count("*").alias("n"), F.count(F.when(~F.col("linked"), 1)).alias("open"))
-             .where("open > 0 and n > 1")
-             .select("hub_id", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int").alias("tiles")))
-    block = members.join(sizes, "hub_id")
-    tiled = (
-        block.withColumn("tile", F.pmod("set_id", "tiles").cast("int")).withColumn("probe", F.lit(False))
-        .union(block.where("not linked").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-               .withColumn("probe", F.lit(True)))
-        .drop("tiles").join(sets, "set_id").select("hub_id", "tile", "set_id", "linked", "probe", "shingles"))
+    sizes = blocks.groupBy("hub_id").agg(F.count("*").alias("n"))
+    large = stored(blocks.join(sizes.where(F.col("n") > SMALL_BLOCK), "hub_id", "left_semi"), "large-blocks")
+    small_hubs = sizes.where(F.col("n") <= SMALL_BLOCK).select("hub_id")
+    small = blocks.join(small_hubs, "hub_id").union(small_hubs.select("hub_id", F.col("hub_id").alias("set_id")))
 
-    def multiply(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        unpack = lambda rows: [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        base, probes = frame[~frame["probe"]], frame[frame["probe"]]
-        links = [] if base.empty else block_links(
-            unpack(base), base["set_id"].to_numpy(), base["linked"].to_numpy(), unpack(probes),
-            probes["set_id"].to_numpy(), int(key[0]), threshold_pct)
+    def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        links = small_block_links([np.frombuffer(s, np.uint64) for s in frame["shingles"]],
+                                  frame["set_id"].to_numpy(), int(key[0]), threshold_pct)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = (tiled.groupBy("hub_id", "tile").applyInPandas(multiply, "a long, b long")
-             .union(members.where("linked").select("hub_id", "set_id")))
+    links = small.join(sets, "set_id").groupBy("hub_id").applyInPandas(compare, "a long, b long")
+    in_large = stored(large.select("set_id").union(large.select("hub_id")).distinct(), "sets-of-large-blocks")
+    large_sets = stored(sets.join(in_large, "set_id", "left_semi"), "large-block-sets")
+    links = links.union(_large_block_links(large, large_sets, threshold_pct))
     as_docs = (links.join(first.select(F.col("set_id").alias("a"), F.col("first_id").alias("x")), "a")
                .join(first.select(F.col("set_id").alias("b"), F.col("first_id").alias("y")), "b")
                .select(F.col("x").alias("a"), F.col("y").alias("b")))

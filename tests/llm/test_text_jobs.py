@@ -29,7 +29,8 @@ def sentence(rng, n):
     return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("small_block", [near_duplicates.SMALL_BLOCK, 1])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, small_block):
     rng = random.Random(3)
     base = [sentence(rng, 80) for _ in range(12)]
     texts = [None, "", "  \t", "one two", "One  TWO", "one two three four five"]
@@ -51,6 +52,7 @@ def test_near_duplicates_match_brute_force(spark):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     want = {i + 1: (len(s), r + 1) for i, (s, r) in enumerate(zip(sets, root))}
+    monkeypatch.setattr(near_duplicates, "SMALL_BLOCK", small_block)
     got = near_duplicates.near_duplicates(docs(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == want and len(got) == len(texts)
     assert near_duplicates.near_duplicates(docs(spark, [])).count() == 0
