@@ -15,7 +15,8 @@ cut down to blocks that can hold a link:
 3. Each member is compared with its hub.  Members that link to the hub are
    connected already; only the others are multiplied against the block.  Pairs
    whose sizes rule the threshold out are skipped.  A small block is one group that
-   does both, so its sets are sent once; a large one is cut into tiles of bounded size.
+   does both, so its sets are sent once.  A large one is cut into tiles of bounded size on both
+   sides, and each tile of unlinked members is multiplied against each tile of the block.
 
 Equal sets are handled once and share a component.
 """
@@ -36,7 +37,9 @@ from shopline.session import stored
 
 # Cells of the table of shingle frequencies (one byte each when sent to the tasks).
 FREQUENCY_BITS = 18
+# A tile holds about so many sets and bytes of shingles at most.
 TILE_DOCUMENTS = 4096
+TILE_BYTES = 64 << 20
 # Blocks of at most so many members are compared in one group.
 SMALL_BLOCK = 256
 # One in so many shingles is indexed beyond the least that finds every link.
@@ -192,6 +195,26 @@ def small_block_links(sets: list[np.ndarray], ids: np.ndarray, hub: int, thresho
     return found
 
 
+def tile_pairs(members: DataFrame) -> DataFrame:
+    """Groups (hub_id, tile, probe_tile) in which every unlinked member meets every member of its block once.
+
+    `members` has hub_id, set_id, linked and n_bytes.  Both sides of a group are a tile: the rows with `probe`
+    are unlinked members, the others are members of either kind.  Blocks whose members all link to the hub need no group.
+    """
+    open_ = lambda x: F.when(~F.col("linked"), x)
+    tiles = lambda n, size: F.ceil(F.greatest(n / TILE_DOCUMENTS, size / TILE_BYTES)).cast("int")
+    sizes = (members.groupBy("hub_id")
+             .agg(F.count("*").alias("n"), tiles(F.count("*"), F.sum("n_bytes")).alias("tiles"),
+                  tiles(F.count(open_(F.lit(1))), F.sum(open_(F.col("n_bytes")))).alias("probe_tiles"))
+             .where("probe_tiles > 0 and n > 1").drop("n"))
+    block = members.join(sizes, "hub_id")
+    side = lambda rows, own, other, probe: (
+        rows.withColumn(own, F.pmod("set_id", f"{own}s").cast("int"))
+        .withColumn(other, F.explode(F.expr(f"sequence(0, {other}s - 1)")))
+        .select("hub_id", "tile", "probe_tile", "set_id", "linked", F.lit(probe).alias("probe")))
+    return side(block, "tile", "probe_tile", False).union(side(block.where("not linked"), "probe_tile", "tile", True))
+
+
 def _large_block_links(blocks: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """Links (a, b) within blocks of any size; `sets` holds the shingles of their members and hubs."""
 
@@ -202,28 +225,21 @@ def _large_block_links(blocks: DataFrame, sets: DataFrame, threshold_pct: int) -
 
     hub_sets = sets.select(F.col("set_id").alias("hub_id"), F.col("shingles").alias("hub_shingles"))
     members = stored(blocks.join(sets, "set_id").join(hub_sets, "hub_id")
-                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked")), "block-members")
+                          .select("hub_id", "set_id", similar("shingles", "hub_shingles").alias("linked"),
+                                  F.length("shingles").alias("n_bytes")), "block-members")
 
-    # Blocks with members that do not link to the hub: those are compared with all the others.
-    sizes = (members.groupBy("hub_id").agg(F.count("*").alias("n"), F.count(F.when(~F.col("linked"), 1)).alias("open"))
-             .where("open > 0 and n > 1")
-             .select("hub_id", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int").alias("tiles")))
-    block = members.join(sizes, "hub_id")
-    tiled = (
-        block.withColumn("tile", F.pmod("set_id", "tiles").cast("int")).withColumn("probe", F.lit(False))
-        .union(block.where("not linked").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-               .withColumn("probe", F.lit(True)))
-        .drop("tiles").join(sets, "set_id").select("hub_id", "tile", "set_id", "linked", "probe", "shingles"))
+    # Members that do not link to the hub are compared with all the others.
+    tiled = tile_pairs(members).join(sets, "set_id")
 
     def multiply(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         unpack = lambda rows: [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         base, probes = frame[~frame["probe"]], frame[frame["probe"]]
-        links = [] if base.empty else block_links(
+        links = [] if base.empty or probes.empty else block_links(
             unpack(base), base["set_id"].to_numpy(), base["linked"].to_numpy(), unpack(probes),
             probes["set_id"].to_numpy(), int(key[0]), threshold_pct)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (tiled.groupBy("hub_id", "tile").applyInPandas(multiply, "a long, b long")
+    return (tiled.groupBy("hub_id", "tile", "probe_tile").applyInPandas(multiply, "a long, b long")
             .union(members.where("linked").select("hub_id", "set_id")))
 
 

@@ -29,8 +29,9 @@ def sentence(rng, n):
     return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
 
 
-@pytest.mark.parametrize("small_block", [near_duplicates.SMALL_BLOCK, 1])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, small_block):
+@pytest.mark.parametrize("small_block,tile", [(near_duplicates.SMALL_BLOCK, near_duplicates.TILE_DOCUMENTS),
+                                              (1, near_duplicates.TILE_DOCUMENTS), (1, 2)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, small_block, tile):
     rng = random.Random(3)
     base = [sentence(rng, 80) for _ in range(12)]
     texts = [None, "", "  \t", "one two", "One  TWO", "one two three four five"]
@@ -53,11 +54,25 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, small_block):
                     root[i] = root[j] = min(root[i], root[j])
     want = {i + 1: (len(s), r + 1) for i, (s, r) in enumerate(zip(sets, root))}
     monkeypatch.setattr(near_duplicates, "SMALL_BLOCK", small_block)
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", tile)
     got = near_duplicates.near_duplicates(docs(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == want and len(got) == len(texts)
     assert near_duplicates.near_duplicates(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("limit,value", [("TILE_DOCUMENTS", 50), ("TILE_BYTES", 50 * 800)])
+def test_large_blocks_are_compared_in_bounded_groups(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
+    rows = [(1, i, i % 3 == 0, 800) for i in range(600)] + [(2, i, True, 800) for i in range(90)]
+    members = spark.createDataFrame(rows, "hub_id long, set_id long, linked boolean, n_bytes int")
+    pairs, groups = [], near_duplicates.tile_pairs(members).toPandas().groupby(["hub_id", "tile", "probe_tile"])
+    for (hub, _, _), group in groups:
+        probes, base = group[group.probe].set_id, group[~group.probe].set_id
+        assert hub == 1 and len(probes) <= 100 and len(base) <= 100
+        pairs += [(a, b) for a in probes for b in base]
+    assert sorted(pairs) == [(a, b) for a in range(600) if a % 3 for b in range(600)]
+
+
 def _word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
