@@ -2,7 +2,8 @@
 
 All runs of GRAM code points are hashed with a rolling hash and the smallest hash of every
 WINDOW consecutive runs is kept with its position (the rightmost one of equal hashes).
-Texts that share GRAM + WINDOW - 1 code points in a row always share a fingerprint.
+Texts that share GRAM + WINDOW - 1 code points in a row always share a fingerprint; both are
+small, so that this holds for half of a short text too.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shopline.llm.text import inverse_powers, mix, powers
 
-GRAM = 24
-WINDOW = 64
+GRAM = 8
+WINDOW = 8
 _BEFORE_ALL = -(1 << 63)
 
 

@@ -166,6 +166,14 @@ def test_winnowing_follows_its_definition(spark):
     assert got[1]["n_chars"] == 4 and got[2]["n_chars"] == 0 and winnowing.compare_with_edited(docs(spark, [])).count() == 0
 
 
+def test_short_texts_stay_alike_to_their_half_edited_copy():
+    rng = random.Random(17)
+    for length in range(30, 180):
+        text, other = sentence(rng, 60)[:length], sentence(rng, 60)
+        edited = text[: length - length // 2] + other[: length // 2]
+        assert winnowing.likeness(winnowing.winnow(text), winnowing.winnow(edited)) > 0
+
+
 def test_nearest_is_exact_with_factor_one(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 8)) * rng.uniform(0.5, 2, size=(900, 1))
