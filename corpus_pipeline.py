@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without letters, and those unlike every language of the corpus.
+    """Remove documents without letters, and those no more like a language of the corpus than by chance.
 
     If no document names its language, all with a letter stay.
     """
@@ -37,7 +37,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return _keep(docs, lambda texts: language_id.identify(texts, languages, profiles),
-                 (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0))
+                 (F.col("lang_pred") != language_id.UNKNOWN) & language_id.is_known_language(F.col("text"), F.col("score")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

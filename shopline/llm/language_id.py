@@ -13,11 +13,16 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# Texts in a script that no profile knows score up to about 0.13 by chance, at any length.
+LEAST_SCORE = 0.15
+# Clean texts with fewer letters than this score lower, down to the level that nine in ten unknown texts stay below.
+FULL_LETTERS = 40
+LEAST_SCORE_SHORT = 0.07
 BLOCK_CHARS = 1 << 20
 
 
@@ -107,6 +112,15 @@ def learn_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return [r["lang"] for r in rows], profiles
 
 
+def is_known_language(text: Column, score: Column) -> Column:
+    """Whether the score of `identify` is above chance: at least LEAST_SCORE, and less for texts under FULL_LETTERS letters.
+
+    The bound falls in proportion to the letters, but not below LEAST_SCORE_SHORT.
+    """
+    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+    return score >= F.greatest(F.lit(LEAST_SCORE_SHORT), F.least(F.lit(1.0), letters / FULL_LETTERS) * LEAST_SCORE)
+
+
 def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> DataFrame:
     """Add lang_pred and score (the cosine, from 0 to 1) to every document.
 

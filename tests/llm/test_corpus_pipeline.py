@@ -46,6 +46,25 @@ def test_stages_reject_only_what_they_should(spark, tmp_path, lang):
     assert {r[c] for r in rows.values() for c in ("toxicity", "score", "lang_pred", "line", "document")} == {"own"}
 
 
+def test_unseen_scripts_are_removed_and_short_clean_texts_stay(spark):
+    rng = random.Random(5)
+    english = """the shop opens at nine and closes late in the evening
+        all rights reserved by the owner of this page
+        we sell bread and milk and fruit from the farms near the town
+        please read the terms before you order anything from us""".split()
+    write = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(n))
+    clean = [" ".join(rng.choice(english) for _ in range(60)) for _ in range(200)]
+    short = ["All rights reserved.", "Bread and milk", "The shop", "please order"]
+    scripts = ["абвгдежзиклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω", [chr(0xAC00 + 37 * i) for i in range(250)]]
+    long_unseen = [write(letters, n) for letters in scripts for n in (12, 80) for _ in range(50)]
+    short_unseen = [write(letters, 1) for letters in scripts for _ in range(50)]
+    texts = [(t, "en") for t in clean] + [(t, None) for t in short + long_unseen + short_unseen]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    kept = {r["text"] for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert kept >= {*clean, *short} and not kept & set(long_unseen)
+    assert len(kept & set(short_unseen)) <= len(short_unseen) // 10
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, str(tmp_path), [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
