@@ -8,9 +8,9 @@ parallel, by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +27,8 @@ END_OF_DOCUMENT = 1
 KNOWN_WORDS = 800_000
 # Pieces of one length are ranked in so many groups, so that a very common length is no single task.
 RANK_GROUPS = 256
+# Fillings that are compared at each step of the plan.
+CANDIDATES = 24
 
 
 class WordTokenizer:
@@ -117,11 +119,24 @@ def lower_bound(counts: np.ndarray, size: int) -> int:
     return max(-(-int((lengths * counts).sum()) // size), int(counts[lengths * 2 > size].sum()))
 
 
+def dominates(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
+    """Whether the pieces of `other` fit into those of `filling`, several into one if need be.
+
+    Then any packing that uses `other` can use `filling` instead: the pieces swap places.  Both are in falling order.
+    """
+    def place(i: int, rooms: tuple[int, ...]) -> bool:
+        return i == len(other) or any(
+            place(i + 1, (*rooms[:k], room - other[i], *rooms[k + 1 :]))
+            for k, room in enumerate(rooms) if room >= other[i] and room not in rooms[:k])
+
+    return sum(other) <= sum(filling) and place(0, filling)
+
+
 def completions(counts: np.ndarray, size: int, branches: int) -> list[tuple[tuple[int, ...], int]]:
     """The best fillings around the largest piece left, each with the tokens it leaves free.
 
-    Every other length is tried as the next piece, followed by the largest ones that still fit.  A filling that
-    another one covers with no more free tokens and fewer pieces is dominated and left out.
+    Every other length is tried as the next piece, followed by the largest ones that still fit.  The best
+    CANDIDATES of these are compared, and those that a better one dominates are left out before the list is cut.
     """
     largest = int(np.flatnonzero(counts)[-1])
     left = counts.copy()
@@ -141,10 +156,17 @@ def completions(counts: np.ndarray, size: int, branches: int) -> list[tuple[tupl
         chosen.append(more)
         free = free - more
     best: dict[tuple[int, ...], int] = {}
-    for i in np.lexsort((-second, sum((c > 0).astype(int) for c in chosen), free))[: 2 * branches]:
+    for i in np.lexsort((-second, sum((c > 0).astype(int) for c in chosen), free))[:CANDIDATES]:
         filling, room = _fill([largest, *(int(c[i]) for c in chosen if c[i])], counts, int(free[i]))
         best.setdefault(filling, room)
-    return sorted(best.items(), key=lambda option: (option[1], len(option[0])))[:branches]
+    kept: list[tuple[tuple[int, ...], int]] = []
+    for filling, room in sorted(best.items(), key=lambda option: (option[1], len(option[0]))):
+        # The largest piece is in all of them and stays where it is.
+        if not any(dominates(other[1:], filling[1:]) for other, _ in kept):
+            kept.append((filling, room))
+            if len(kept) == branches:
+                break
+    return kept
 
 
 def _fill(filling: list[int], counts: np.ndarray, free: int) -> tuple[tuple[int, ...], int]:
@@ -168,21 +190,30 @@ def plan_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS, branches: in
     `counts[n]` pieces have n tokens.  The search goes depth first, best fit first, so its first full packing
     is the best-fit one.  It goes back to the latest choices, drops a branch as soon as its free tokens rule out fewer
     sequences than the best packing so far, and ends when that meets the lower bound or after
-    `nodes` fillings beyond the first packing.  A filling is used for as many sequences as its lengths allow.
+    `nodes` fillings beyond the first packing.  A filling is used for as many sequences as its lengths allow, or,
+    on another branch, once.  Pieces left that were reached before with no more sequences are not tried again.
     """
     counts = np.asarray(counts, dtype=np.int64)
     total, bound = int((np.arange(len(counts)) * counts).sum()), lower_bound(counts, size)
     best: tuple[int, tuple | None] = (1 << 62, None)
-    # (counts left, sequences so far, free tokens so far, path as a linked list)
-    open_nodes: deque = deque([(counts, 0, 0, None)], maxlen=4096)
+    reached: dict[bytes, int] = {}
+    # (counts before the last filling, sequences so far, free tokens so far, path as a linked list)
+    open_nodes: list[tuple] = [(counts, 0, 0, None)]
     while open_nodes and best[0] > bound:
         if best[1] is not None:
             nodes -= 1
             if nodes < 0:
                 break
-        left, used, wasted, path = open_nodes.pop()
+        before, used, wasted, path = open_nodes.pop()
         if -(-(total + wasted) // size) >= best[0]:
             continue
+        left = before.copy()
+        if path:
+            np.subtract.at(left, list(path[0]), path[1])
+        state = hashlib.blake2b(left.tobytes(), digest_size=16).digest()
+        if reached.get(state, used + 1) <= used:
+            continue
+        reached[state] = used
         if not left.any():
             if used < best[0]:
                 best = (used, path)
@@ -190,9 +221,8 @@ def plan_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS, branches: in
         for filling, free in reversed(completions(left, size, branches)):
             lengths, each = np.unique(filling, return_counts=True)
             times = int((left[lengths] // each).min())
-            after = left.copy()
-            after[lengths] -= each * times
-            open_nodes.append((after, used + times, wasted + free * times, (filling, times, path)))
+            for uses in sorted({1, times}):
+                open_nodes.append((left, used + uses, wasted + free * uses, (filling, uses, path)))
     plan, path = [], best[1]
     while path:
         filling, times, path = path

@@ -149,6 +149,13 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack(docs(spark, []), path).count() == 0
 
 
+def test_packing_plan_may_use_a_filling_less_often_than_it_could():
+    lengths = [60, 60, 51, 35, 34, 27, 27, 22, 22, 18, 18, 13, 13]
+    plan = packing.plan_sequences(np.bincount(lengths, minlength=101), 100)
+    assert sorted(n for filling, times in plan for n in filling * times) == sorted(lengths)
+    assert all(sum(filling) <= 100 for filling, _ in plan) and sum(times for _, times in plan) == 4
+
+
 def test_winnowing_follows_its_definition(spark):
     rng = random.Random(11)
     text = sentence(rng, 60) + "zz" * 40
