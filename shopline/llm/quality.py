@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopline.llm.sampling import sample_rows
 from shopline.llm.text import chunks, word_hashes
 
 FEATURES = 1 << 16
@@ -85,13 +86,12 @@ def fit_ordinal(index: np.ndarray, value: np.ndarray, owner: np.ndarray, grade:
 
 
 def learn_quality(rated: DataFrame, grades: int, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
-    """Fit the model on rows with text and grade (0 up to grades - 1).
+    """Fit the model on rows with doc_id, text and grade (0 up to grades - 1).
 
-    At most about `sample_texts` rows are used, picked by a hash of the text; rows without a grade are left out.
+    At most about `sample_texts` rows are used, picked by a hash of doc_id and text; rows without a grade are left out.
     """
-    rated = rated.where(F.col("grade").between(0, grades - 1)).select("text", F.col("grade").cast("int"))
-    every = max(1.0, rated.count() / sample_texts)
-    sample = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 / every)
+    rated = rated.where(F.col("grade").between(0, grades - 1)).select("doc_id", "text", F.col("grade").cast("int"))
+    sample = sample_rows(rated, rated.count(), sample_texts).select("text", "grade")
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopline.llm.sampling import sample_rows
+
 # Cyrillic and Greek letters that look like Latin ones, and characters used in place of letters.
 # The letter i is folded to l, because 1, ! and | stand for either.
 LOOKALIKES = str.maketrans("авсеԁһіјкӏмոорԛѕтԝхуαεικνορτυχ0134578@$!|i", "abcedhljklmnopqstwxyaelkvoptuxoleastbaslll")
@@ -112,15 +114,14 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn_toxicity(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS,
                    sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Learn lexicon and curve from rows with text and toxic (0 or 1).
+    """Learn lexicon and curve from rows with doc_id, text and toxic (0 or 1).
 
-    At most about `sample_texts` texts are used, picked by a hash of the text.  Without toxic texts the
+    At most about `sample_texts` texts are used, picked by a hash of doc_id and text.  Without toxic texts the
     lexicon is empty and every score is low.
     """
-    labelled = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int"))
+    labelled = labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("int"))
     totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    every = max(1.0, sum(totals.values()) / sample_texts)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 / every)
+    sample = sample_rows(labelled, sum(totals.values()), sample_texts).select("text", "toxic")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean, texts = Counter(), Counter(), [0, 0]

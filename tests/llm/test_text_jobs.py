@@ -15,7 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shopline.llm import (byte_bpe, language_id, line_dedup, near_duplicates, nearest, packing, preferences, quality,
-                          toxicity, winnowing)
+                          sampling, toxicity, winnowing)
 
 WORDS = "ka lo mi ta re su no pe di fa gu ho ji vu wa xe yo zi".split()
 SCHEMA = "doc_id long, text string, n long"
@@ -222,6 +222,15 @@ def test_learned_models_on_held_out_texts(spark):
     assert language_id.learn_profiles(train.where("false"))[0] == []
 
 
+@pytest.mark.parametrize("text", [None, "the same text"])
+def test_samples_stay_bounded_when_texts_repeat(spark, text):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 3 > 0 THEN concat('text ', id) END AS text")
+    rows = rows.fillna({"text": text}) if text else rows
+    picked = [r["text"] for r in sampling.sample_rows(rows, 6000, 600).collect()]
+    assert 500 < len(picked) < 700 and 150 < picked.count(text) < 250
+    assert sampling.sample_rows(rows, 6000, 6000).count() == 6000
+
+
 def test_exception_phrases_excuse_their_terms():
     model = toxicity.ToxicityModel({toxicity.fold("trash"): 5.0}, ("trash can",))
     plain, excused, inside = model.densities(["you tr@sh", "the trash can", "untrashed"])
