@@ -32,8 +32,13 @@ def _segments(turns: Column) -> Column:
 
 
 def conversations_as_turns(turns: DataFrame) -> DataFrame:
-    """One row per conversation with its turns in order: (conv_id, turns of turn, role and text)."""
-    return turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    """One row per conversation with its turns in order: (conv_id, turns of turn, role and text).
+
+    Nothing says which turns without a conv_id belong together, so each is a conversation of its own.
+    """
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    return (turns.select("conv_id", "turn", "role", "text", alone.alias("alone")).groupBy("conv_id", "alone")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")).drop("alone"))
 
 
 def format_preferences(pairs: DataFrame) -> DataFrame:

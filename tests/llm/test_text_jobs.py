@@ -237,6 +237,13 @@ def test_exception_phrases_excuse_their_terms():
     assert plain > 0 and excused == 0 and inside == 0
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    turns = [(1, 1, "assistant", "yes"), (None, 0, "user", "a"), (1, 0, "user", "hi"), (None, 1, "user", "b"), (None, 0, "user", "a")]
+    rows = preferences.conversations_as_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    got = sorted((r["conv_id"] or 0, [t["text"] for t in r["turns"]]) for r in rows.collect())
+    assert got == [(0, ["a"]), (0, ["a"]), (0, ["b"]), (1, ["hi", "yes"])]
+
+
 @pytest.mark.parametrize("rejected,shared,trained", [
     ([("user", "hi"), ("assistant", "no")], 1, 1), ([("user", "hi"), ("assistant", "yes")], 2, 0), ([], 0, 0), (None, 0, 0)])
 def test_preferences_share_the_longest_common_start(spark, rejected, shared, trained):
