@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,14 +21,19 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopline.llm.parts import encode_parts, gather
+
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 512
 ROWS = 1 << 15
-KNOWN_PIECES = 800_000
-WIDE_SPACE = regex.compile(r"\s\s|\0").search
+# A worker remembers at most so many pieces: about 80 MB.
+KNOWN_PIECES = 400_000
+WIDE_SPACE = regex.compile(r"\s\s").search
+# White space in ASCII beside the space and the line feed.
+RARE_SPACE = "\t\r\v\f\x1c\x1d\x1e\x1f"
 
 
 class ByteBPE:
@@ -36,7 +42,11 @@ class ByteBPE:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = np.zeros(max(tokens) + 1, np.int64)
+        self.sizes[list(tokens)] = [len(token) for token in tokens.values()]
+        self.letters = np.frombuffer(b"".join(tokens[rank] for rank in sorted(tokens)), np.uint8)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
@@ -127,54 +137,77 @@ class ByteBPE:
                     heapq.heappush(heap, (r, x, ids[x], ids[y]))
         return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
-    def _learn_pieces(self, pieces: Iterable[str]) -> None:
-        """Encode pieces of the split pattern that were not seen yet."""
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces:
-            data = piece.encode("utf-8", "surrogatepass")
-            if data in self.ranks:
-                self.known[piece] = self.ranks[data].to_bytes(4, "little")
-            elif len(data) > LONGEST_ROW:
-                self.known[piece] = self._merge_long(data)
-            else:
-                by_width.setdefault(-(-len(data) // 4), []).append((piece, data))
-        for group in by_width.values():
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode distinct pieces of the split pattern, those of similar length together."""
+        data = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        lengths = np.fromiter(map(len, data), np.int64, len(data))
+        for i in np.flatnonzero(lengths > LONGEST_ROW).tolist():
+            self.known[pieces[i]] = self._merge_long(data[i])
+        order = np.argsort(lengths, kind="stable")[: np.count_nonzero(lengths <= LONGEST_ROW)]
+        widths = -(-lengths[order] // 4)
+        for group in np.split(order, np.flatnonzero(np.diff(widths)) + 1):
             for i in range(0, len(group), ROWS):
-                part = group[i : i + ROWS]
-                for rows, counts, ids in self._merge_rows([data for _, data in part]):
+                part = group[i : i + ROWS].tolist()
+                for rows, counts, ids in self._merge_rows([data[n] for n in part]):
                     ends = np.cumsum(counts * 4).tolist()
-                    for row, start, end in zip(rows.tolist(), [0, *ends], ends):
-                        self.known[part[row][0]] = ids[start:end]
+                    self.known.update(zip([pieces[part[row]] for row in rows.tolist()],
+                                          map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
-    def _parts(self, text: str) -> list[str]:
-        """The text cut into parts that are split on their own.
+    def _marked(self, text: str) -> str:
+        """The text with a zero character between parts that are split on their own.
 
-        A single space always opens a piece, so the text may be cut before it; a text with
+        A single space always opens a piece and a single line feed is one, so the text may be cut there; a text with
         longer white space is cut by the pattern itself.
         """
-        return self.split(text) if WIDE_SPACE(text) else text.replace(" ", "\0 ").split("\0")
+        plain = text.isascii() and not any(c in text for c in RARE_SPACE)
+        wide = any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) if plain else WIDE_SPACE(text)
+        return "\0".join(self.split(text)) if wide else text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+
+    def _pieces(self, part: str) -> Sequence[str]:
+        """The pieces of a part.  A word of ASCII letters is one, and a comma or full stop after it another."""
+        word = part[1:] if part[:1] == " " else part
+        if word.isascii():
+            if word.isalpha():
+                return (part,)
+            if word[-1:] in (",", ".") and word[:-1].isalpha():
+                return part[:-1], part[-1]
+        return self.split(part)
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        known = self.known
+        new = [part for part in parts if part not in known]
+        if len(known) + len(new) > KNOWN_PIECES:
+            self.forget()
+            known, new = self.known, parts
+        cut = list(map(self._pieces, new))
+        self._learn_pieces(list(set(chain.from_iterable(cut)).difference(known)))
+        for part, pieces in zip(new, cut):
+            if len(pieces) != 1:
+                known[part] = b"".join([known[piece] for piece in pieces])
+        return [known[part] for part in parts]
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers.
 
         New parts of many texts are learned together, so that matrices have many rows.
         """
-        for i in range(0, len(texts), 512):
-            cut = [self._parts(text) for text in texts[i : i + 512]]
-            parts = set().union(*cut)
-            if len(self.known) + len(parts) > KNOWN_PIECES:
-                self.known.clear()
-            new = {part: self.split(part) for part in parts if part not in self.known}
-            self._learn_pieces({piece for pieces in new.values() for piece in pieces if piece not in self.known})
-            for part, pieces in new.items():
-                if len(pieces) != 1:
-                    self.known[part] = b"".join(map(self.known.__getitem__, pieces))
-            for own in cut:
-                yield b"".join(map(self.known.__getitem__, own))
+        zero = [i for i, text in enumerate(texts) if "\0" in text]
+        if not zero:
+            return encode_parts([self._marked(text) for text in texts], "\0", self._encode_parts)
+        # Texts that hold the mark themselves are encoded one by one.
+        ids = list(self.encode(["" if "\0" in text else text for text in texts]))
+        for i in zero:
+            ids[i] = b"".join(self._encode_parts(self.split(texts[i])))
+        return iter(ids)
+
+    def forget(self) -> None:
+        """Drop the known pieces, whose memory an idle worker would keep."""
+        self.known = {}
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = np.frombuffer(ids, "<u4")
+        return gather(self.letters, self.starts[tokens], self.sizes[tokens]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -190,8 +223,10 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(load(ranks).encode(texts.fillna("").tolist())))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(list(load(ranks).encode(texts.fillna("").tolist())), dtype=object)
+        load(ranks).forget()
 
     return docs.withColumn("ids", encode("text"))
 

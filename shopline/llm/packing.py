@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,68 +21,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopline.llm.parts import encode_parts
 from shopline.session import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-KNOWN_WORDS = 800_000
+# A worker remembers at most so many words: about 80 MB.
+KNOWN_WORDS = 400_000
+# Ends a word in the byte ranks; no letter has this byte.
+END = b"\x01"
+LONG_WORD = 200
 # Pieces of one length are ranked in so many groups, so that a very common length is no single task.
 RANK_GROUPS = 256
 # Fillings that are compared at each step of the plan.
 CANDIDATES = 24
 
 
+def _letter_bytes() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself if printable, else the next free letter from 256."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordTokenizer:
     """Token ids of texts by a lower-casing word-level BPE file, with known words looked up.
 
     No token of such a file spans a space, so a text is cut at its spaces and line feeds and
-    each distinct word is encoded once.
+    each distinct word is encoded once.  Words of letters alone need no splitting; the same vocabulary as byte ranks, with
+    END after each word, encodes them several times faster.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.encoder.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        letters, special = _letter_bytes(), {t.content for t in self.encoder.get_added_tokens_decoder().values()}
+        ids = {bytes(letters[c] for c in token.removesuffix("</w>")) + END * token.endswith("</w>"): i
+               for token, i in self.encoder.get_vocab(with_added_tokens=False).items() if token not in special}
+        # Single bytes come first, then those that end a word; the others merge in the order of their ids.
+        tokens = sorted(ids, key=lambda t: (len(t) > 1, len(t) != 2 or not t.endswith(END), ids[t]))
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\x01]+\x01", special_tokens={},
+                                       mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
+        self.ids = np.array([ids[token] for token in tokens], dtype="<u4")
+        self.ends = np.array([token.endswith(END) for token in tokens])
+        self.forget()
 
     def _learn(self, parts: list[str]) -> None:
+        """Encode parts that were not seen yet."""
         marked = [p for p in parts if p[-1] in ".," and p[:-1].isalpha()]
-        rest = [p for p in parts if not (p[-1] in ".," and p[:-1].isalpha())]
-        words = {p[:-1] for p in marked if p[:-1] not in self.known}.union(p for p in rest if p.isalpha())
-        words = list(words)
-        # A word of letters alone ends with its only end-of-word token, so many are encoded as one text.
-        groups = [words[i : i + 128] for i in range(0, len(words), 128)]
-        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
-            cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
-            if len(cuts) == len(group):
-                data, cuts = ids.tobytes(), cuts.tolist()
-                self.known.update((word, data[a:b]) for word, a, b in zip(group, [0, *cuts], cuts))
-            else:
-                self.known.update((word, i.tobytes()) for word, i in zip(group, self._encode(group)))
-        others = [p for p in rest if not p.isalpha()] + [".", ","]
-        self.known.update((part, ids.tobytes()) for part, ids in zip(others, self._encode(others)))
+        rest = [p for p in parts if p.isalpha()]
+        words = list({p[:-1] for p in marked if p[:-1] not in self.known}.union(rest))
+        plain = [w for w in words if len(w) <= LONG_WORD and (w.isascii() or unicodedata.is_normalized("NFC", w))]
+        for i in range(0, len(plain), 4096):
+            group = plain[i : i + 4096]
+            ranks = np.array(self.words.encode_ordinary("\x01".join(group) + "\x01"))
+            data, cuts = self.ids[ranks].tobytes(), ((np.flatnonzero(self.ends[ranks]) + 1) * 4).tolist()
+            self.known.update((word, data[a:b]) for word, a, b in zip(group, [0, *cuts], cuts))
+        others = [p for p in (*words, *parts, ".", ",") if p not in self.known and (p in ".," or p[-1] not in ".," or not p[:-1].isalpha())]
+        for part, code in zip(others, self.encoder.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = np.array(code.ids, dtype="<u4").tobytes()
         for part in marked:
             self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        new = [p for p in parts if p not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.forget()
+            new = parts
+        self._learn([p for p in new if p])
+        return [self.known[p] for p in parts]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
-        for i in range(0, len(texts), 512):
-            # The capital sigma is the one letter whose lower case depends on its neighbours.
-            cut = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in texts[i : i + 512]]
-            parts = set().union(*cut)
-            if len(self.known) + len(parts) > KNOWN_WORDS:
-                self.known = {"": b""}
-            self._learn([p for p in parts if p not in self.known])
-            for own in cut:
-                yield b"".join(map(self.known.__getitem__, own))
+        # The capital sigma is the one letter whose lower case depends on its neighbours.
+        spaced = [(t if "Σ" in t else t.lower()).replace("\n", " ") for t in texts]
+        return encode_parts(spaced, " ", self._encode_parts)
+
+    def forget(self) -> None:
+        """Drop the known words, whose memory an idle worker would keep."""
+        self.known = {"": b""}
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +128,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
                     part = ids[at : at + 4 * size]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        load(tokenizer).forget()
 
     # An id column with nulls would reach pandas as floats; text keeps every digit.
     return (docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
