@@ -75,7 +75,7 @@ class WordTokenizer:
         marked = [p for p in parts if p[-1] in ".," and p[:-1].isalpha()]
         rest = [p for p in parts if p.isalpha()]
         words = list({p[:-1] for p in marked if p[:-1] not in self.known}.union(rest))
-        plain = [w for w in words if len(w) <= LONG_WORD and (w.isascii() or unicodedata.is_normalized("NFC", w))]
+        plain = [w for w in words if len(w) <= LONG_WORD and w == w.lower() and (w.isascii() or unicodedata.is_normalized("NFC", w))]
         for i in range(0, len(plain), 4096):
             group = plain[i : i + 4096]
             ranks = np.array(self.words.encode_ordinary("\x01".join(group) + "\x01"))
