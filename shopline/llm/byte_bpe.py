@@ -28,9 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 512
-ROWS = 1 << 15
-# A worker remembers at most so many pieces: about 80 MB.
-KNOWN_PIECES = 400_000
+ROWS = 1 << 14
+# A worker remembers at most so many pieces: about 50 MB.
+KNOWN_PIECES = 250_000
 WIDE_SPACE = regex.compile(r"\s\s").search
 # White space in ASCII beside the space and the line feed.
 RARE_SPACE = "\t\r\v\f\x1c\x1d\x1e\x1f"
@@ -193,7 +193,7 @@ class ByteBPE:
         """
         zero = [i for i, text in enumerate(texts) if "\0" in text]
         if not zero:
-            return encode_parts([self._marked(text) for text in texts], "\0", self._encode_parts)
+            return encode_parts(texts, self._marked, "\0", self._encode_parts)
         # Texts that hold the mark themselves are encoded one by one.
         ids = list(self.encode(["" if "\0" in text else text for text in texts]))
         for i in zero:

@@ -26,8 +26,8 @@ from shopline.session import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-# A worker remembers at most so many words: about 80 MB.
-KNOWN_WORDS = 400_000
+# A worker remembers at most so many words: about 50 MB.
+KNOWN_WORDS = 250_000
 # Ends a word in the byte ranks; no letter has this byte.
 END = b"\x01"
 LONG_WORD = 200
@@ -98,8 +98,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed little-endian unsigned 32-bit ids of each text."""
         # The capital sigma is the one letter whose lower case depends on its neighbours.
-        spaced = [(t if "Σ" in t else t.lower()).replace("\n", " ") for t in texts]
-        return encode_parts(spaced, " ", self._encode_parts)
+        return encode_parts(texts, lambda t: (t if "Σ" in t else t.lower()).replace("\n", " "), " ", self._encode_parts)
 
     def forget(self) -> None:
         """Drop the known words, whose memory an idle worker would keep."""

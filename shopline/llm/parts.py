@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 
 
 def _groups(texts: Sequence[str]) -> Iterator[Sequence[str]]:
@@ -29,14 +29,14 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
-def encode_parts(texts: Sequence[str], separator: str,
+def encode_parts(texts: Sequence[str], mark: Callable[[str], str], separator: str,
                  encode: Callable[[list[str]], list[bytes]]) -> Iterator[bytes]:
-    """The joined codes of the parts of each text, which `separator` divides.
+    """The joined codes of the parts of each text, which `separator` divides once `mark` was applied.
 
     `encode` turns distinct parts into packed 32-bit numbers.  Memory follows GROUP_CHARS, or the longest text.
     """
     for group in _groups(texts):
-        parts = pc.split_pattern(pa.array(group, pa.large_string()), separator)
+        parts = pc.split_pattern(pa.array(map(mark, group), pa.large_string()), separator)
         ends = parts.offsets.to_numpy()
         coded = parts.flatten().dictionary_encode()
         codes = encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
