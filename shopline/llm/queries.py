@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopline.llm import (byte_bpe, language_id, line_dedup, near_duplicates, nearest, packing, preferences, quality,
+from shopline.llm import (byte_bpe, language_id, line_dedup, manifest, near_duplicates, nearest, packing, preferences, quality,
                           toxicity, winnowing)
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -96,6 +96,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash-tree proof of every document, checked against a copy in which about one in seven was tampered with."""
+    return manifest.manifest(_table(spark, folder, "documents"), _fold(7) == 0)
+
+
 def preference_examples(pairs: DataFrame) -> DataFrame:
     """Prompt, masked completions and the number of trained segments of every preference pair."""
     trained = lambda side: F.size(F.filter(side, lambda s: s["train"]))
