@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopline.llm import (byte_bpe, language_id, line_dedup, manifest, near_duplicates, nearest, packing, preferences, quality,
-                          toxicity, winnowing)
+                          toxicity, whitening, winnowing)
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -101,6 +101,11 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.manifest(_table(spark, folder, "documents"), _fold(7) == 0)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the 32 strongest uncorrelated components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=32)
+
+
 def preference_examples(pairs: DataFrame) -> DataFrame:
     """Prompt, masked completions and the number of trained segments of every preference pair."""
     trained = lambda side: F.size(F.filter(side, lambda s: s["train"]))
