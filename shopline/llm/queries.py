@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopline.llm import (byte_bpe, language_id, line_dedup, manifest, near_duplicates, nearest, packing, preferences, quality,
-                          toxicity, whitening, winnowing)
+                          repeated_passages, toxicity, whitening, winnowing)
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -106,6 +106,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whiten(_table(spark, folder, "embeddings"), components=32)
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that are left without passages of 13 words that an earlier document has."""
+    return repeated_passages.kept_words(_table(spark, folder, "documents"))
+
+
 def preference_examples(pairs: DataFrame) -> DataFrame:
     """Prompt, masked completions and the number of trained segments of every preference pair."""
     trained = lambda side: F.size(F.filter(side, lambda s: s["train"]))

@@ -58,7 +58,7 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, group
 
 
-def word_hashes(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(group: list[bytes], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, in order, and the number of words of each text."""
     data = np.frombuffer(b"\n".join(group) + b"\n", dtype=np.uint8)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -68,7 +68,8 @@ def word_hashes(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     if not len(starts):
         return np.empty(0, np.uint64), counts
-    data = data + (((data >= 65) & (data <= 90)) * np.uint8(32))
+    if fold_case:
+        data = data + (((data >= 65) & (data <= 90)) * np.uint8(32))
     lengths = ends - starts
     letters = data[inside].astype(np.uint64) + np.uint64(1)
     at = np.cumsum(lengths) - lengths
