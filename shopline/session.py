@@ -91,8 +91,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as Parquet in the shared folder and return it read back.
 
-    Like `cut_lineage`, but compressed and by column, for intermediate tables of many rows.
+    Like `cut_lineage`, but compressed and by column, for intermediate tables of many rows.  The shuffle files behind `df`
+    are of no more use then; Spark deletes them once the driver's JVM has collected its garbage, which otherwise may not
+    happen for as long as a job runs.
     """
     path = new_output_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._stored_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that `stored` returned, once nothing reads it any more."""
+    hpath, fs = _hadoop_path(table.sparkSession, table._stored_path)
+    fs.delete(hpath, True)
