@@ -23,6 +23,7 @@ from shopline.session import stored
 
 # A block has 2^12 nodes.
 BLOCK_LEVELS = 12
+SALTS = 256
 DIGEST = 64
 
 
@@ -151,11 +152,20 @@ def row_digest(*columns: Column) -> Column:
     return F.sha2(F.concat(*map(cell, columns)), 256)
 
 
+def join_trees(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the columns of `trees`, one row per tree, to rows with tree and place.
+
+    Most rows may be in one tree, so each tree is dealt out SALTS times and its rows are spread over these copies.
+    """
+    salted = trees.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod("place", F.lit(SALTS)).cast("int")).join(salted, ["tree", "salt"]).drop("salt")
+
+
 def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add place (from 0, by the columns `order` after the tree) and nodes (rows in the tree) to rows with a tree."""
     placed = assign_ids(rows, ["tree", *order], "place", 0)
     trees = placed.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("nodes"))
-    return placed.join(trees, "tree").withColumn("place", F.col("place") - F.col("first")).drop("first")
+    return join_trees(placed, trees).withColumn("place", F.col("place") - F.col("first")).drop("first")
 
 
 def manifest(docs: DataFrame, tampered: Column, levels: int = BLOCK_LEVELS) -> DataFrame:
@@ -181,7 +191,7 @@ def manifest(docs: DataFrame, tampered: Column, levels: int = BLOCK_LEVELS) -> D
 
     # A changed row continues from the version of its language's tree, any other row is checked from its own hash.
     changed = F.col("changed_root").isNotNull()
-    rows = paths.join(top, "tree").withColumns({
+    rows = join_trees(paths, top).withColumns({
         "all_siblings": F.concat("siblings", "top_siblings"),
         "from_": F.coalesce("changed_root", "digest"),
         "place_": F.when(changed, F.col("top_place")).otherwise(F.expr("place + shiftleft(top_place, length(sides))")),

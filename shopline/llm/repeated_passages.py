@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopline.llm.text import chunks, inverse_powers, mix, powers, word_hashes
-from shopline.session import stored
+from shopline.session import discard, stored
 
 WINDOW = 13
 ANCHOR_WORDS = 6
@@ -228,14 +228,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anchors = stored(_anchors(docs, window), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     found = stored(_occurrences(docs, anchors.join(shared.select("anchor"), "anchor"), window), "segments")
+    discard(anchors)
 
     first = stored(found.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first-segments")
     passages = (found.where("words is not null").join(first, ["anchor", "segment"]).where("doc_id = first")
                 .dropDuplicates(["anchor", "segment"]).select("anchor", "segment", "first", "words"))
     passages = stored(passages, "passages")
     common = passages.groupBy("anchor").count().where(F.col("count") > COMMON_ANCHOR).select("anchor")
-    earlier = _index_shards(passages.join(common, "anchor", "left_anti"), window).union(
-        _compare_windows(passages.join(common, "anchor", "left_semi"), window))
+    earlier = stored(_index_shards(passages.join(common, "anchor", "left_anti"), window).union(
+        _compare_windows(passages.join(common, "anchor", "left_semi"), window)), "earlier-windows")
+    discard(passages)
     return (found.drop("words").join(first.join(earlier, ["anchor", "segment"], "left").where("first < last or earlier > 0"), ["anchor", "segment"])
             .withColumn("windows", F.when(F.col("doc_id") > F.col("first"), F.expr("shiftleft(1L, windows) - 1"))
                         .otherwise(F.coalesce("earlier", F.lit(0))))
