@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopline.operators import database_import
 from shopline.session import new_output_dir
 from shopline.sources import tables as T
 from shopline.sources.adhoc import adhoc_sql as run_sql
@@ -35,3 +36,8 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Run a read-only statement (sales per state) over the tables."""
     return run_sql(spark, T.load_tables(spark, folder), SALES_BY_STATE)
+
+
+def import_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw exports into a new database that keeps every rule of the schema; returns what became of their rows."""
+    return database_import.import_database(T.load_tables(spark, folder), new_output_dir(spark, "database"))
