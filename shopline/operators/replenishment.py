@@ -48,9 +48,9 @@ def reorder_candidates(t: dict[str, DataFrame], threshold: int = 10) -> DataFram
 
 
 def cheapest_supplier(wholesaler: DataFrame) -> DataFrame:
-    """Per offered barcode, the lowest supply_price and its supplier (lowest id on ties)."""
+    """Per offered barcode, the lowest supply_price and its supplier (lowest id on ties); an offer without a price loses to any other."""
     best = offers(wholesaler).groupBy("barcode_number").agg(
-        F.min(F.struct("supply_price", "supplier_id")).alias("b")
+        F.min(F.struct(F.col("supply_price").isNull(), "supply_price", "supplier_id")).alias("b")
     )
     return best.select("barcode_number", "b.supplier_id", "b.supply_price")
 

@@ -384,6 +384,26 @@ def stock_cover_days(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def monthly_gross_profit(t: dict[str, DataFrame]) -> DataFrame:
+    """Revenue less cost of goods per store and calendar month with at least one line.
+
+    A barcode costs the lowest price that any supplier offers it for.  Revenue from lines without such a price is
+    reported as uncosted_revenue and left out of gross_profit.  A receipt line that repeats exactly counts once.
+    """
+    prices = (t["wholesaler"].select(F.inline("offers")).where("supply_price is not null")
+              .groupBy("barcode_number").agg(F.min("supply_price").alias("unit_cost")))
+    sale = t["sale"].join(t["store"].select("store_id").distinct(), "store_id", "left_semi").select(
+        "sale_id", "store_id", F.trunc(F.col("sale_date").cast("date"), "month").alias("month"))
+    # Summed per store, month and barcode first, so that prices meet few rows.
+    sold = (distinct_lines(t["sale_detail"]).join(sale, "sale_id").groupBy("store_id", "month", "barcode_number")
+            .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")))
+    cost = F.coalesce(F.sum(F.col("units") * F.col("unit_cost")), F.lit(0))
+    uncosted = F.coalesce(F.sum(F.when(F.col("unit_cost").isNull(), F.col("revenue"))), F.lit(0))
+    return (sold.join(prices, "barcode_number", "left").groupBy("store_id", "month")
+            .agg(F.sum("revenue").alias("revenue"), uncosted.alias("uncosted_revenue"), cost.alias("cost"))
+            .withColumn("gross_profit", F.col("revenue") - F.col("uncosted_revenue") - F.col("cost")))
+
+
 # Reference queries (DuckDB dialect) over the tables registered under their names.
 
 _DISTINCT_LINES = "SELECT DISTINCT sale_id, barcode_number, quantity, unit_price FROM sale_detail"
@@ -599,3 +619,19 @@ FROM stock CROSS JOIN span
 LEFT JOIN sold ON sold.store_id = stock.store_id AND sold.barcode_number = stock.barcode_number
 ORDER BY cover_days NULLS LAST, stock.store_id, stock.barcode_number
 """
+
+MONTHLY_GROSS_PROFIT_SQL = f"""
+WITH prices AS (SELECT o.barcode_number, MIN(o.supply_price) AS unit_cost
+                FROM (SELECT UNNEST(offers) AS o FROM wholesaler) GROUP BY o.barcode_number),
+l AS (SELECT s.store_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS month, d.quantity, d.unit_price, p.unit_cost
+      FROM ({_DISTINCT_LINES}) d JOIN sale s ON s.sale_id = d.sale_id
+      LEFT JOIN prices p ON p.barcode_number = d.barcode_number
+      WHERE s.store_id IN (SELECT store_id FROM store)),
+m AS (SELECT store_id, month, SUM(quantity * unit_price) AS revenue,
+             COALESCE(SUM(quantity * unit_price) FILTER (unit_cost IS NULL), 0) AS uncosted_revenue,
+             COALESCE(SUM(quantity * unit_cost), 0) AS cost
+      FROM l GROUP BY store_id, month)
+SELECT store_id, month, CAST(revenue AS BIGINT) AS revenue, CAST(uncosted_revenue AS BIGINT) AS uncosted_revenue,
+       CAST(cost AS BIGINT) AS cost, CAST(revenue - uncosted_revenue - cost AS BIGINT) AS gross_profit
+FROM m
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopline.operators import replay
 from shopline.operators import replenishment as P
 from shopline.plans.snapshots import read_output, write_outputs
 from shopline.session import new_output_dir
@@ -81,3 +82,8 @@ def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
 def unbooked_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of accepted goods receipts whose store has no stock row for the product."""
     return P.unbooked_receipt_lines(load_tables(spark, folder))
+
+
+def replay_replenishment(spark: SparkSession, folder: str) -> DataFrame:
+    """The checkout feed replayed with automatic reordering every night: what each store serves, loses and orders a day."""
+    return replay.replay_replenishment(load_tables(spark, folder), THRESHOLD, TARGET)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopline.operators import reports
+from shopline.operators import baskets, demand, reports
+from shopline.plans.snapshots import read_output, write_outputs
+from shopline.session import new_output_dir
 from shopline.sources.tables import load_tables
 
 
@@ -86,3 +88,20 @@ def shelf_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and product, days of stock left at the average daily units sold."""
     return reports.stock_cover_days(load_tables(spark, folder))
+
+
+def monthly_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, cost at supply prices and gross profit of every store and month."""
+    return reports.monthly_gross_profit(load_tables(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules between products that share at least a thousandth of all baskets."""
+    return baskets.basket_rules(load_tables(spark, folder))
+
+
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and actual units of the last four weeks per store and product; writes the error and the next forecast too."""
+    tested, error, coming = demand.forecast_demand(load_tables(spark, folder))
+    paths = write_outputs(new_output_dir(spark, "forecast_demand"), {"tested": tested, "error": error, "next": coming})
+    return read_output(spark, paths, "tested")

@@ -39,6 +39,7 @@ CASES = {
     "top_skus_by_store": (PR.top_skus_by_store, R.TOP_SKUS_BY_STORE_SQL),
     "top_skus_by_city": (PR.top_skus_by_city, R.TOP_SKUS_BY_CITY_SQL),
     "store_scorecard": (PR.store_scorecard, R.STORE_SCORECARD_SQL),
+    "monthly_gross_profit": (PR.monthly_gross_profit, R.MONTHLY_GROSS_PROFIT_SQL),
     "list_sales": (PL.list_sales, L.LIST_SALES_SQL),
     "sale_lines": (PL.sale_lines, L.SALE_LINES_SQL),
     "list_inventory": (PL.list_inventory, L.LIST_INVENTORY_SQL),

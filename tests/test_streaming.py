@@ -10,6 +10,8 @@ from shopline.operators.checkout import checkout
 from shopline.plans.checkout import checkout_batch
 from shopline.plans.streaming import SUMMARY_COLUMNS, checkout_stream, run_checkout_stream
 from shopline.sources.tables import load_tables
+from shopline.streaming.checkout_stream import read_feed
+from shopline.streaming.till_traffic import TillTraffic
 
 
 def test_stream_with_restart_equals_batch(spark, data_root, scratch):
@@ -77,3 +79,23 @@ def test_absent_feed_gives_no_carts(spark, data_root, scratch):
     folder, _ = _feed_copy(data_root, scratch)
     result = checkout_stream(spark, folder)
     assert result.columns == SUMMARY_COLUMNS and result.count() == 0
+
+
+def test_till_traffic_is_the_same_for_any_split_and_after_a_restart(spark, data_root, scratch):
+    feed = pq.read_table(f"{data_root}/sf0.001/checkout_request.parquet")
+    want = {}
+    for cart in {c["cart_id"]: c for c in feed.to_pylist()}.values():
+        own = want.setdefault((cart["store_id"], cart["ts"].replace(minute=0, second=0, microsecond=0)), [0, 0, 0])
+        own[0] += 1
+        own[1] += bool((cart["phone"] or "").strip())
+        own[2] += sum(max(line["quantity"], 0) for line in cart["lines"])
+    folder, n = f"{scratch}/feed", feed.num_rows
+    os.makedirs(folder)
+    totals = lambda traffic: {(r.store_id, r.hour): list(r[2:]) for r in traffic.totals().collect()}
+    assert totals(TillTraffic(spark, f"{scratch}/state")) == {}
+    # The second half comes first, and the last file repeats carts of both earlier ones.
+    for i, (start, end) in enumerate([(n // 2, n), (0, n // 3), (n // 4, n * 2 // 3)]):
+        pq.write_table(feed.slice(start, end - start), f"{folder}/part-{i}.parquet")
+        if i != 0:
+            TillTraffic(spark, f"{scratch}/state").run(read_feed(spark, folder, files_per_batch=1))
+    assert totals(TillTraffic(spark, f"{scratch}/state")) == want
