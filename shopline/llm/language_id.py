@@ -23,7 +23,9 @@ LEAST_SCORE = 0.15
 # Clean texts with fewer letters than this score lower, down to the level that nine in ten unknown texts stay below.
 FULL_LETTERS = 40
 LEAST_SCORE_SHORT = 0.07
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
+# Trigrams whose vectors are held at the same time.
+SLICE = 1 << 12
 
 
 @lru_cache(maxsize=1)
@@ -51,13 +53,13 @@ def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def trigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts (texts by trigrams) and the vectors of these trigrams.
+def trigrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Trigram counts (texts by trigrams) and the vectors of these trigrams, up to SLICE trigrams at a time.
 
     Texts are lower-cased, and anything between two letters is one gap.  A text with a letter has
     at least one trigram, since it starts and ends with a gap.
     """
-    spaced = [f" {t.lower()} " if isinstance(t, str) else " " for t in texts]
+    spaced = [f" {t.lower()} " for t in texts]
     points = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in spaced])
     letters = _letters()[points]
@@ -75,11 +77,30 @@ def trigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         column = column[keys]
     else:
         present, column = np.unique(keys, return_inverse=True)
-    counts = np.bincount(owner * len(present) + column, minlength=len(texts) * len(present))
     table = np.stack([letter_vector(int(a)) for a in alphabet])
-    vectors = (np.roll(table, 2, axis=1)[present // size**2] * np.roll(table, 1, axis=1)[present // size % size]
-               * table[present % size])
-    return counts.reshape(len(texts), len(present)).astype(np.float32), vectors
+    for first in range(0, len(present), SLICE):
+        some = present[first : first + SLICE]
+        own = slice(None) if len(present) <= SLICE else (column >= first) & (column < first + SLICE)
+        counts = np.bincount(owner[own] * len(some) + column[own] - first, minlength=len(texts) * len(some))
+        vectors = (np.roll(table, 2, axis=1)[some // size**2] * np.roll(table, 1, axis=1)[some // size % size]
+                   * table[some % size])
+        yield counts.reshape(len(texts), len(some)).astype(np.float32), vectors.astype(np.float32)
+
+
+def bundle(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the trigram vectors of each text, and the number of its trigrams.
+
+    A text longer than BLOCK_CHARS is cut, which loses the trigrams across the cuts; memory does not grow with it.
+    """
+    pieces = [(i, t[a : a + BLOCK_CHARS]) for i, t in enumerate(texts) if isinstance(t, str)
+              for a in range(0, len(t), BLOCK_CHARS)]
+    sums, totals = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+    for start, end in blocks([piece for _, piece in pieces]):
+        owner = [i for i, _ in pieces[start:end]]  # two pieces of a text are never in one block
+        for counts, vectors in trigrams([piece for _, piece in pieces[start:end]]):
+            sums[owner] += counts @ vectors
+            totals[owner] += counts.sum(axis=1)
+    return sums, totals
 
 
 def learn_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -88,22 +109,18 @@ def learn_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     One vector per language reaches the driver, and ISO 639 has fewer than 8,200 of them.
     """
 
-    def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for frame in frames:
-            texts, langs = frame["text"].tolist(), frame["lang"].to_numpy()
-            for start, end in blocks(texts):
-                counts, vectors = trigrams(texts[start:end])
-                # Every text counts alike, however long it is.
-                counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-                for lang in set(langs[start:end]):
-                    own = counts[langs[start:end] == lang].sum(axis=0) @ vectors.astype(np.float32)
-                    sums[lang] = sums.get(lang, 0) + own.astype(np.float64)
+            langs, (own, totals) = frame["lang"].to_numpy(), bundle(frame["text"].tolist())
+            own /= np.maximum(totals, 1)[:, None]  # every text counts alike, however long it is
+            for lang in set(langs):
+                sums[lang] = sums.get(lang, 0) + own[langs == lang].sum(axis=0)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "profile": [s.tolist() for s in sums.values()]})
 
     parts = labelled.where("lang is not null and text is not null").select("text", "lang").mapInPandas(
-        bundle, "lang string, profile array<double>")
+        add_up, "lang string, profile array<double>")
     rows = (parts.select("lang", F.posexplode("profile").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("profile"))
             .select("lang", "profile.x").orderBy("lang").collect())
@@ -134,18 +151,14 @@ def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> Dat
     @F.pandas_udf("lang_pred string, score double")
     def compare(text: pd.Series) -> pd.DataFrame:
         texts = text.tolist()
-        best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
-        for start, end in blocks(texts) if languages else ():
-            counts, vectors = trigrams(texts[start:end])
-            bundles = (counts @ vectors.astype(np.float32)).astype(np.float64)
-            length = np.linalg.norm(bundles, axis=1, keepdims=True)
-            unit = bundles / np.maximum(length, 1e-12)
-            choice = ((unit - common) @ own.T).argmax(axis=1)
-            some = counts.any(axis=1)
-            best[start:end] = np.where(some, choice, len(languages))
-            cosine = (unit * profiles[choice]).sum(axis=1)
-            scores[start:end] = np.where(some, np.clip(cosine, 0, 1), 0)
-        return pd.DataFrame({"lang_pred": names[best], "score": scores})
+        if not languages:
+            return pd.DataFrame({"lang_pred": UNKNOWN, "score": np.zeros(len(texts))})
+        unit, totals = bundle(texts)
+        unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
+        choice = ((unit - common) @ own.T).argmax(axis=1)
+        cosine = np.clip((unit * profiles[choice]).sum(axis=1), 0, 1)
+        return pd.DataFrame({"lang_pred": names[np.where(totals > 0, choice, len(languages))],
+                             "score": np.where(totals > 0, cosine, 0)})
 
     return docs.withColumn("found_", compare("text")).select(
         *[c for c in docs.columns if c not in ("lang_pred", "score")], "found_.lang_pred", "found_.score")

@@ -167,8 +167,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document may end up with an empty text; null texts stay null.
     """
-    repeated = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated_"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("repeated_", i.cast("long")))
-    text = F.when(F.col("repeated_").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(repeated, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    repeated = repeated_lines(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_set(F.col("line_no").cast("int")).alias("repeated"))
+    numbers = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
+    # The one-element array binds the lines, so that the text is split once and not for every line.
+    kept = F.transform(F.array(F.split("document.text", "\n")), lambda lines: F.array_join(
+        F.transform(numbers(lines), lambda i: F.get(lines, i)), "\n"))[0]
+    text = F.when(F.col("repeated").isNull(), F.col("document.text")).otherwise(kept)
+    rows = docs.select(F.struct("*").alias("document")).join(repeated, F.col("document.doc_id") == F.col("id"), "left")
+    return rows.select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -40,8 +40,9 @@ FREQUENCY_BITS = 18
 # A tile holds about so many sets and bytes of shingles at most.
 TILE_DOCUMENTS = 4096
 TILE_BYTES = 64 << 20
-# Blocks of at most so many members are compared in one group.
+# Blocks of at most so many members and shingles are compared in one group.
 SMALL_BLOCK = 256
+SMALL_SHINGLES = 2_000_000
 # One in so many shingles is indexed beyond the least that finds every link.
 SPARE = 20
 
@@ -270,14 +271,15 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 75) -> DataFrame:
     smallest_first = Window.partitionBy("set_id").orderBy("k", "hub_id")
     need = F.floor(F.col("n") * threshold_pct / (100 * SPARE)) + 1
     blocks = stored(own.withColumn("left", F.sum("k").over(smallest_first)).where(F.col("left") * 2 > need - 1)
-                    .select("hub_id", "set_id"), "blocks")
+                    .select("hub_id", "set_id", "n"), "blocks")
 
     wanted = blocks.select("set_id").union(blocks.select("hub_id")).distinct().join(first, "set_id")
     sets = stored(_sets(docs.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")), "sets")
 
-    sizes = blocks.groupBy("hub_id").agg(F.count("*").alias("n"))
-    large = stored(blocks.join(sizes.where(F.col("n") > SMALL_BLOCK), "hub_id", "left_semi"), "large-blocks")
-    small_hubs = sizes.where(F.col("n") <= SMALL_BLOCK).select("hub_id")
+    is_small = (F.count("*") <= SMALL_BLOCK) & (F.sum("n") <= SMALL_SHINGLES)
+    sizes, blocks = blocks.groupBy("hub_id").agg(is_small.alias("small")), blocks.drop("n")
+    large = stored(blocks.join(sizes.where("not small"), "hub_id", "left_semi"), "large-blocks")
+    small_hubs = sizes.where("small").select("hub_id")
     small = blocks.join(small_hubs, "hub_id").union(small_hubs.select("hub_id", F.col("hub_id").alias("set_id")))
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:

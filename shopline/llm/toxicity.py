@@ -8,9 +8,11 @@ phrase does not count.  The summed weights, set against the length of the text,
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -74,7 +76,10 @@ class ToxicityModel:
             if start and text[start - 1].isalnum():
                 continue
             (excused if weight is None else hits).append((start, end, weight))
-        total = sum(w for s, e, w in hits if not any(a <= s and e <= b for a, b, _ in excused))
+        # A hit is excused if a phrase that starts no later ends no earlier.
+        excused.sort()
+        starts, reach = [a for a, _, _ in excused], [-1, *accumulate((b for _, b, _ in excused), max)]
+        total = sum(w for s, e, w in hits if reach[bisect_right(starts, s)] < e)
         return float(np.log1p(1000 * total / (len(text) + 200)))
 
     def probabilities(self, densities: np.ndarray) -> np.ndarray:
