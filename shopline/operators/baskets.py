@@ -39,7 +39,8 @@ def basket_rules(t: dict[str, DataFrame], per_mille: int = 1) -> DataFrame:
     rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     before = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_count"))
     after = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("consequent_count"))
-    confidence = F.col("basket_count") / F.col("antecedent_count")
+    count = lambda column: F.col(column).cast("double")
     return (rules.join(before, "antecedent").join(after, "consequent")
-            .select("antecedent", "consequent", "basket_count", confidence.alias("confidence"),
-                    (confidence / (F.col("consequent_count") / total)).alias("lift")))
+            .select("antecedent", "consequent", "basket_count",
+                    (count("basket_count") / count("antecedent_count")).alias("confidence"),
+                    (count("basket_count") * total / (count("antecedent_count") * count("consequent_count"))).alias("lift")))

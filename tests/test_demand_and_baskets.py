@@ -29,10 +29,10 @@ def test_basket_rules_match_all_subsets(spark):
     count = collections.Counter(s for own in held.values() for n in range(1, 8) for s in itertools.combinations(sorted(own), n))
     want = {}
     for items, n in count.items():
-        for name in items if len(items) > 1 and n * 1000 >= 100 * len(held) else ():
+        for name in items if len(items) > 1 and n * 1000 >= 50 * len(held) else ():
             rest = tuple(i for i in items if i != name)
             want[rest, name] = (n, n / count[rest], n / count[rest] / (count[name,] / len(held)))
-    got = {(tuple(r.antecedent), r.consequent): r[2:] for r in baskets.basket_rules(t, per_mille=100).collect()}
+    got = {(tuple(r.antecedent), r.consequent): r[2:] for r in baskets.basket_rules(t, per_mille=50).collect()}
     assert got.keys() == want.keys() and max(len(a) for a, _ in got) > 2
     assert all(got[rule] == pytest.approx(want[rule]) for rule in want)
     assert baskets.basket_rules(make_tables(spark)).count() == 0
