@@ -148,7 +148,7 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """Segments with wanted anchors: where they are, and their words where a task meets them first.
+    """Segments with the anchors that `wanted` lists for each doc_id: where they are, and their words where a task meets them first.
 
     Documents come in the order of doc_id, so the first document with a segment always brings its words.
     """
@@ -174,8 +174,7 @@ def _occurrences(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                         rows.append((doc_id, version, start, count, anchor, segment, passage))
                 yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "windows", "anchor", "segment", "words"])
 
-    anchors = wanted.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    return (docs.join(anchors, "doc_id").sortWithinPartitions("doc_id").mapInPandas(
+    return (docs.join(wanted, "doc_id").sortWithinPartitions("doc_id").mapInPandas(
         cut, "doc_id long, version long, start int, windows int, anchor long, segment long, words binary"))
 
 
@@ -227,8 +226,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     anchors = stored(_anchors(docs, window), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    found = stored(_occurrences(docs, anchors.join(shared.select("anchor"), "anchor"), window), "segments")
+    wanted = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = stored(wanted, "shared-anchors")
     discard(anchors)
+    found = stored(_occurrences(docs, wanted, window), "segments")
+    discard(wanted)
 
     first = stored(found.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first-segments")
     passages = (found.where("words is not null").join(first, ["anchor", "segment"]).where("doc_id = first")
@@ -238,7 +240,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     earlier = stored(_index_shards(passages.join(common, "anchor", "left_anti"), window).union(
         _compare_windows(passages.join(common, "anchor", "left_semi"), window)), "earlier-windows")
     discard(passages)
-    return (found.drop("words").join(first.join(earlier, ["anchor", "segment"], "left").where("first < last or earlier > 0"), ["anchor", "segment"])
+    # Stored, so that the join below meets two shuffled tables and Spark can split a segment that most documents have.
+    outcome = stored(first.join(earlier, ["anchor", "segment"], "left").where("first < last or earlier > 0"), "repeated-segments")
+    return (found.drop("words").join(outcome, ["anchor", "segment"])
             .withColumn("windows", F.when(F.col("doc_id") > F.col("first"), F.expr("shiftleft(1L, windows) - 1"))
                         .otherwise(F.coalesce("earlier", F.lit(0))))
             .where("windows > 0").select("doc_id", "version", "start", "windows"))
