@@ -71,6 +71,24 @@ class Reorder:
     unsourced: DataFrame
 
 
+def build_orders(t: dict[str, DataFrame], lines: DataFrame, as_of=None,
+                 order_start: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """New purchase orders for `lines` (store_id, supplier_id, barcode_number, order_quantity), and the lines with their order_id.
+
+    One order per (store, supplier), numbered above the current maximum in
+    (store_id, supplier_id) order and dated `as_of` (default: now).
+    """
+    groups = lines.select("store_id", "supplier_id").distinct()
+    start = order_start if order_start is not None else next_id(t["purchase_order"], "order_id")
+    numbered = assign_ids(groups, ["store_id", "supplier_id"], "order_id", start)
+    date = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    order_lines = lines.join(numbered, ["store_id", "supplier_id"])
+    orders = order_lines.groupBy("order_id", "store_id", "supplier_id").agg(
+        F.sort_array(F.collect_list(F.struct("barcode_number", "order_quantity"))).alias("lines")
+    ).select("order_id", "store_id", "supplier_id", date.alias("order_date"), "lines")
+    return orders, order_lines
+
+
 def auto_reorder(t: dict[str, DataFrame], threshold: int = 10, target: int = 40, as_of=None,
                  order_start: int | None = None) -> Reorder:
     """Order `target - stock` of every reorder candidate from its cheapest supplier.
@@ -87,14 +105,7 @@ def auto_reorder(t: dict[str, DataFrame], threshold: int = 10, target: int = 40,
     lines = candidates.join(best, "barcode_number").select(
         "store_id", "supplier_id", "barcode_number", (F.lit(target) - F.col("stock_quantity")).alias("order_quantity")
     )
-    groups = lines.select("store_id", "supplier_id").distinct()
-    start = order_start if order_start is not None else next_id(t["purchase_order"], "order_id")
-    numbered = assign_ids(groups, ["store_id", "supplier_id"], "order_id", start)
-    date = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
-    order_lines = lines.join(numbered, ["store_id", "supplier_id"])
-    orders = order_lines.groupBy("order_id", "store_id", "supplier_id").agg(
-        F.sort_array(F.collect_list(F.struct("barcode_number", "order_quantity"))).alias("lines")
-    ).select("order_id", "store_id", "supplier_id", date.alias("order_date"), "lines")
+    orders, order_lines = build_orders(t, lines, as_of, order_start)
     return Reorder(lines=lines, orders=orders, order_lines=order_lines, unsourced=unsourced_candidates(t, threshold))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopline.functions.ids import assign_ids as number_rows
 from shopline.functions.ids import next_id
+from shopline.operators import barcodes
 from shopline.operators import integrity as I
 from shopline.operators.admission import distinct_carts
 from shopline.plans.snapshots import read_output, write_outputs
@@ -86,3 +87,10 @@ def recompute_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     paths = write_outputs(new_output_dir(spark, "recompute_sale_totals"), {"sale": I.recompute_sale_totals(t)})
     return read_output(spark, paths, "sale").select("sale_id", "total_amount")
+
+
+def renumber_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcodes with a leading 0 in all tables that name products; writes the tables and counts the values changed."""
+    done = barcodes.renumber_barcodes(load_tables(spark, folder))
+    paths = write_outputs(new_output_dir(spark, "renumber_barcodes"), done.tables | {"report": done.report})
+    return read_output(spark, paths, "report")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopline.operators import replay
+from shopline.operators import rebalance, replay
 from shopline.operators import replenishment as P
+from shopline.operators import stock_ledger as ledger
 from shopline.plans.snapshots import read_output, write_outputs
 from shopline.session import new_output_dir
 from shopline.sources.tables import load_tables
@@ -87,3 +88,16 @@ def unbooked_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
 def replay_replenishment(spark: SparkSession, folder: str) -> DataFrame:
     """The checkout feed replayed with automatic reordering every night: what each store serves, loses and orders a day."""
     return replay.replay_replenishment(load_tables(spark, folder), THRESHOLD, TARGET)
+
+
+def rebalance_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Low shelves filled from other stores' surplus, then from suppliers; writes the new stock, the orders and what is left."""
+    done = rebalance.rebalance_stock(load_tables(spark, folder), THRESHOLD, TARGET)
+    paths = write_outputs(new_output_dir(spark, "rebalance_stock"), {
+        "moves": done.moves, "purchase_order": done.orders, "store_inventory": done.store_inventory, "unsourced": done.unsourced})
+    return read_output(spark, paths, "moves")
+
+
+def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units sold, units received and closing stock of every shelf."""
+    return ledger.stock_ledger(load_tables(spark, folder))

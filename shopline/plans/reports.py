@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopline.operators import active_customers as active
 from shopline.operators import baskets, demand, reports
+from shopline.operators import price_history as prices
 from shopline.plans.snapshots import read_output, write_outputs
 from shopline.session import new_output_dir
+from shopline.sources import sales_archive
 from shopline.sources.tables import load_tables
 
 
@@ -105,3 +109,28 @@ def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
     tested, error, coming = demand.forecast_demand(load_tables(spark, folder))
     paths = write_outputs(new_output_dir(spark, "forecast_demand"), {"tested": tested, "error": error, "next": coming})
     return read_output(spark, paths, "tested")
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a store sold a product at one price, with the units sold."""
+    return prices.price_history(load_tables(spark, folder))
+
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each state in the last 7, 28 and 365 days, for every day; writes the daily summaries it counts from."""
+    t = load_tables(spark, folder)
+    paths = write_outputs(new_output_dir(spark, "active_customers"), {"summaries": active.daily_customers(t["sale"])})
+    return active.active_customers(read_output(spark, paths, "summaries"), t["store"], "state")
+
+
+def archive_monthly_sales(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Receipts, late receipts, total and lines per store and month, from an archive loaded in several batches."""
+    t = load_tables(spark, folder)
+    archive = new_output_dir(spark, "sales_archive")
+    shares = [i / batches for i in range(1, batches)]
+    ends = t["sale"].agg(F.percentile_approx("sale_id", shares)).first()[0] or []
+    for batch, (low, high) in enumerate(zip([None, *ends], [*ends, None])):
+        own = F.lit(True) if low is None else F.col("sale_id") > low
+        own = own if high is None else own & (F.col("sale_id") <= high)
+        sales_archive.load_batch(archive, batch, t["sale"].where(own), t["sale_detail"].where(own))
+    return sales_archive.monthly_sales(*sales_archive.read_archive(spark, archive))

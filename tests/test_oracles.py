@@ -12,18 +12,21 @@ import os
 import duckdb
 import pytest
 
+from shopline.operators import barcodes, customer_merge, price_history, rebalance, stock_ledger, text_search
 from shopline.operators import checkout as C
 from shopline.operators import integrity as I
 from shopline.operators import listings as L
 from shopline.operators import replenishment as P
 from shopline.operators import reports as R
 from shopline.plans import checkout as PC
+from shopline.plans import customers as PM
 from shopline.plans import integrity as PI
 from shopline.plans import listings as PL
 from shopline.plans import replenishment as PP
 from shopline.plans import reports as PR
 from shopline.plans import sources as PS
 from shopline.schema import TABLES
+from shopline.sources import sales_archive
 from shopline.sources import tables as T
 
 CASES = {
@@ -40,6 +43,13 @@ CASES = {
     "top_skus_by_city": (PR.top_skus_by_city, R.TOP_SKUS_BY_CITY_SQL),
     "store_scorecard": (PR.store_scorecard, R.STORE_SCORECARD_SQL),
     "monthly_gross_profit": (PR.monthly_gross_profit, R.MONTHLY_GROSS_PROFIT_SQL),
+    "price_history": (PR.price_history, price_history.PRICE_HISTORY_SQL),
+    "archive_monthly_sales": (PR.archive_monthly_sales, sales_archive.ARCHIVE_MONTHLY_SALES_SQL),
+    "match_partial_phones": (PM.match_partial_phones, text_search.MATCH_PARTIAL_PHONES_SQL),
+    "merge_customers": (PM.merge_customers, customer_merge.MERGE_CUSTOMERS_SQL),
+    "rebalance_stock": (PP.rebalance_stock, rebalance.REBALANCE_STOCK_SQL),
+    "stock_ledger": (PP.stock_ledger, stock_ledger.STOCK_LEDGER_SQL),
+    "renumber_barcodes": (PI.renumber_barcodes, barcodes.RENUMBER_BARCODES_SQL),
     "list_sales": (PL.list_sales, L.LIST_SALES_SQL),
     "sale_lines": (PL.sale_lines, L.SALE_LINES_SQL),
     "list_inventory": (PL.list_inventory, L.LIST_INVENTORY_SQL),
@@ -118,8 +128,9 @@ def folder(request, data_root):
 def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     got = job(spark, folder)
-    rows = [tuple(r) for r in got.collect()]
-    expected = [tuple(r) for r in _duck(folder).execute(sql).fetchall()]
+    hashable = lambda row: tuple(tuple(v) if isinstance(v, list) else v for v in row)
+    rows = [hashable(r) for r in got.collect()]
+    expected = [hashable(r) for r in _duck(folder).execute(sql).fetchall()]
     assert collections.Counter(rows) == collections.Counter(expected)
     if name in ORDERED:
         cols, desc = ORDERED[name]
