@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 LEAF_VECTORS = 256
+EXACT_PAIRS = 32_768
+ROUNDING = 1e-13
 
 
 class VantageTree:
@@ -42,6 +44,27 @@ class VantageTree:
         bounds = [(distance[part].min(), distance[part].max()) for part in (near, beyond)]
         return far, bounds, (self._build(rows[near]), self._build(rows[beyond]))
 
+    def _candidates(self, rough: np.ndarray, queries: np.ndarray, rows: np.ndarray, k: int,
+                    least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and products of the rows that can be among the k best of each query, padded with -1 and -inf.
+
+        The products are summed in one fixed order.  A matrix product may round equal vectors differently, and they would no
+        longer tie.
+        """
+        if len(rows) > k and np.isneginf(least).any():
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+        margin = ROUNDING * ((queries**2).sum(axis=1) + self.longest**2)
+        query, row = np.nonzero((rough >= (least - margin)[:, None]) & ~np.isneginf(rough))
+        count = np.bincount(query, minlength=len(queries))
+        place = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
+        ids = np.full((len(queries), count.max(initial=0)), -1, dtype=np.int64)
+        ids[query, place] = self.ids[rows[row]]
+        exact = np.full(ids.shape, -np.inf)
+        for start in range(0, len(query), EXACT_PAIRS):
+            part = slice(start, start + EXACT_PAIRS)
+            exact[query[part], place[part]] = (queries[query[part]] * self.vectors[rows[row[part]]]).sum(axis=1)
+        return ids, exact
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the k best rows for each query, best first, ties to the smaller id.
 
@@ -50,12 +73,17 @@ class VantageTree:
         best = np.full((len(queries), k), -np.inf)
         found = np.full((len(queries), k), -1, dtype=np.int64)
         squares = (queries**2).sum(axis=1) + self.longest**2
+        slack = np.sqrt(ROUNDING) * self.longest
 
         def scan(rows: np.ndarray, active: np.ndarray) -> None:
             scores = queries[active] @ self.vectors[rows].T
             scores[query_ids[active][:, None] == self.ids[rows]] = -np.inf
+            # Most leaves hold nothing for most queries; only the others are sorted.
+            better = (scores >= (best[active, -1] - ROUNDING * squares[active])[:, None]).any(axis=1)
+            active = active[better]
+            ids, scores = self._candidates(scores[better], queries[active], rows, k, best[active, -1])
             scores = np.concatenate([best[active], scores], axis=1)
-            ids = np.concatenate([found[active], np.broadcast_to(self.ids[rows], (len(active), len(rows)))], axis=1)
+            ids = np.concatenate([found[active], ids], axis=1)
             order = np.lexsort((ids, -scores), axis=1)[:, :k]
             best[active] = np.take_along_axis(scores, order, axis=1)
             found[active] = np.where(np.isneginf(best[active]), -1, np.take_along_axis(ids, order, axis=1))
@@ -74,7 +102,7 @@ class VantageTree:
                 for side in (0, 1):
                     mine = first == side if turn == 0 else first != side
                     radius = np.sqrt(np.maximum(squares[active] - 2 * best[active, -1], 0))
-                    visit(children[side], active[mine & (gaps[side] <= factor * radius + 1e-9)])
+                    visit(children[side], active[mine & (gaps[side] <= factor * radius + slack)])
 
         visit(self.root, np.arange(len(queries)))
         return found, best
@@ -87,12 +115,13 @@ def usable(vectors: DataFrame) -> DataFrame:
                          & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
     """The k vectors with the largest inner product for every query: (query_id, rank, vec_id, score).
 
     `vectors` and `queries` have vec_id and embedding; a query does not find its own vec_id.
-    Vectors that are null, zero or not finite take no part.  Every shard holds about SHARD_VECTORS vectors and every
-    block BLOCK_QUERIES queries, so memory does not grow with either table.  Smaller factors search less.
+    Vectors that are null, zero or not finite take no part, and rows that repeat a vec_id count once.  Every shard holds about SHARD_VECTORS vectors and every
+    block BLOCK_QUERIES queries, so memory does not grow with either table.  Factors below 1 search less;
+    they may miss some neighbours, and smaller ids among equal vectors.
     """
     vectors, queries = usable(vectors), usable(queries)
     size = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate(
@@ -106,7 +135,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
         if own.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "found": []}, dtype=object)
         matrix = lambda rows: np.array(rows["embedding"].tolist(), dtype=np.float64)
-        own = own.sort_values("vec_id")
+        own, asked = own.drop_duplicates("vec_id").sort_values("vec_id"), asked.drop_duplicates("vec_id")
         tree = VantageTree(own["vec_id"].to_numpy(), matrix(own), longest)
         ids, scores = tree.search(asked["vec_id"].to_numpy(), matrix(asked), k, factor)
         return pd.DataFrame({"query_id": asked["vec_id"], "found": [

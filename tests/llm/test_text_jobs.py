@@ -198,6 +198,26 @@ def test_nearest_is_exact_with_factor_one(spark):
     assert len(got) == 45 * 5
 
 
+def test_nearest_gives_equal_vectors_by_id_and_repeated_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 1000)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 64)).astype(np.float32)
+    same = rng.choice(3000, 700, replace=False)
+    vectors[same] = vectors[same[0]]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:400], "vec_id long, embedding array<float>")
+    got = {}
+    for row in nearest.nearest(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(row["query_id"], []).append(row["vec_id"])
+    # Each distinct vector is scored once, so that equal vectors tie exactly.
+    kinds, kind = np.unique(vectors.astype(float), axis=0, return_inverse=True)
+    for query in range(0, 3000, 20):
+        scores = (kinds @ vectors[query].astype(float))[kind.ravel()]
+        order = np.lexsort((np.arange(3000), -scores))
+        assert got[query] == order[order != query][:20].tolist()
+    assert nearest.nearest(table.limit(0), table.limit(0)).isEmpty()
+
+
 def test_learned_models_on_held_out_texts(spark):
     rng = random.Random(13)
     tongues = {"aa": "ka ta sa na".split(), "bb": "oru eru uru iru".split()}
