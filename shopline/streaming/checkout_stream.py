@@ -18,7 +18,10 @@ Each batch's sales, lines, refusals, cart summary and deltas are written under
 `batch=n` with overwrite: a batch replayed after a restart rewrites the same
 files, so no cart is lost or counted twice.  The ids of all carts applied are
 kept per batch, so a redelivered copy in a later batch is ignored and a new
-cart counts whatever its id and the order of the files.
+cart counts whatever its id and the order of the files.  The marks of a batch
+name the lowest and highest id of every batch so far; only ids of batches that
+can share a cart with the new one are read.  With ids that rise over time, as
+a till gives them, a batch reads few or none, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -39,14 +42,19 @@ DELTAS = {
     "new_members": SCHEMAS["loyalty_member"],
     "earned": "customer_id long, earned long",
 }
-MARKS = "sale_id long, customer_id long"
+MARKS = "sale_id long, customer_id long, applied array<struct<batch: long, low: long, high: long>>"
 
 
 def _base_marks(t: dict[str, DataFrame]) -> dict:
-    """High-water marks of the base tables: last sale id, last customer id."""
+    """Marks before the first batch: last sale id and last customer id of the base tables, and no applied carts."""
     sale = t["sale"].agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("m")).first()["m"]
     customer = t["shopper"].agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
-    return {"sale_id": sale, "customer_id": customer}
+    return {"sale_id": sale, "customer_id": customer, "applied": []}
+
+
+def batches_between(applied: list, low: int | None, high: int | None) -> list[int]:
+    """The batches whose cart ids overlap low..high; `applied` has (batch, low, high) of each batch with carts."""
+    return [] if low is None else [batch for batch, first, last in applied if first <= high and last >= low]
 
 
 def apply_deltas(state: dict[str, DataFrame], deltas: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -125,7 +133,8 @@ class CheckoutStream:
         t = self.state_before(batch_id)
         marks = self._marks_before(batch_id)
         carts = distinct_carts(batch)
-        applied = [self._batch_path("applied", b) for b in range(batch_id)]
+        ids = batch.agg(F.min("cart_id"), F.max("cart_id")).first()
+        applied = [self._batch_path("applied", b) for b in batches_between(marks["applied"], *ids)]
         if applied:
             carts = cut_lineage(carts.join(self.spark.read.schema("cart_id long").parquet(*applied), "cart_id", "left_anti"))
         result = checkout(t, carts, sale_start=marks["sale_id"] + 1, customer_start=marks["customer_id"] + 1)
@@ -153,6 +162,7 @@ class CheckoutStream:
         marks = {
             "sale_id": last_sale if last_sale is not None else marks["sale_id"],
             "customer_id": last_customer if last_customer is not None else marks["customer_id"],
+            "applied": marks["applied"] + ([(batch_id, *ids)] if ids[0] is not None else []),
         }
         self.spark.createDataFrame([marks], MARKS).write.mode("overwrite").parquet(self._batch_path("marks", batch_id))
 

@@ -10,7 +10,7 @@ from shopline.operators.checkout import checkout
 from shopline.plans.checkout import checkout_batch
 from shopline.plans.streaming import SUMMARY_COLUMNS, checkout_stream, run_checkout_stream
 from shopline.sources.tables import load_tables
-from shopline.streaming.checkout_stream import read_feed
+from shopline.streaming.checkout_stream import batches_between, read_feed
 from shopline.streaming.till_traffic import TillTraffic
 
 
@@ -51,6 +51,13 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
     assert os.path.isdir(f"{state}/state/1/_COMPLETE")
 
 
+def test_only_batches_that_can_share_a_cart_are_read():
+    applied = [(batch, batch * 10, batch * 10 + 9) for batch in range(100)]
+    assert batches_between(applied, 1000, 1009) == []
+    assert batches_between(applied, 989, 1009) == [98, 99]
+    assert batches_between(applied, None, None) == []
+
+
 def _feed_copy(data_root, scratch):
     """A folder with links to all stored tables but the feed, and the feed itself."""
     source, folder = f"{data_root}/sf0.001", f"{scratch}/tables"
