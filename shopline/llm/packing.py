@@ -12,6 +12,7 @@ import hashlib
 import os
 import unicodedata
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,8 @@ LONG_WORD = 200
 RANK_GROUPS = 256
 # Fillings that are compared at each step of the plan.
 CANDIDATES = 24
+# Up to so many pieces, every way of placing them in another filling is tried.
+SEARCHED = 16
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -144,14 +147,40 @@ def lower_bound(counts: np.ndarray, size: int) -> int:
 def dominates(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
     """Whether the pieces of `other` fit into those of `filling`, several into one if need be.
 
-    Then any packing that uses `other` can use `filling` instead: the pieces swap places.  Both are in falling order.
+    Then any packing that uses `other` can use `filling` instead: the pieces swap places.  Equal pieces swap first.  For more
+    than SEARCHED others only the best fit is tried, so a filling of thousands of short pieces costs little; a
+    fit that this misses merely leaves one more filling to choose from.
     """
     def place(i: int, rooms: tuple[int, ...]) -> bool:
-        return i == len(other) or any(
-            place(i + 1, (*rooms[:k], room - other[i], *rooms[k + 1 :]))
-            for k, room in enumerate(rooms) if room >= other[i] and room not in rooms[:k])
-
-    return sum(other) <= sum(filling) and place(0, filling)
+        return i == len(pieces) or any(
+            place(i + 1, (*rooms[:k], room - pieces[i], *rooms[k + 1 :]))
+            for k, room in enumerate(rooms) if room >= pieces[i] and room not in rooms[:k])
+
+    if sum(other) > sum(filling):
+        return False
+    own, others = Counter(filling), Counter(other)
+    own, others = own - others, others - own
+    if others.total() > SEARCHED:
+        return _best_fit(own, others)
+    pieces = sorted(others.elements(), reverse=True)
+    # More rooms of one length than there are pieces are never needed.
+    return place(0, tuple(room for room, n in own.items() for _ in range(min(n, len(pieces)))))
+
+
+def _best_fit(rooms: Counter[int], pieces: Counter[int]) -> bool:
+    """Whether all pieces find a place if each, the largest first, takes the smallest room that holds it."""
+    rooms = Counter(rooms)
+    for length, left in sorted(pieces.items(), reverse=True):
+        while left:
+            room = min((r for r, n in rooms.items() if n and r >= length), default=0)
+            if not room:
+                return False
+            each = min(room // length, left)
+            times = min(rooms[room], left // each)
+            rooms[room] -= times
+            rooms[room - each * length] += times
+            left -= each * times
+    return True
 
 
 def completions(counts: np.ndarray, size: int, branches: int) -> list[tuple[tuple[int, ...], int]]:

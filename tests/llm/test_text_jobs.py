@@ -156,6 +156,22 @@ def test_packing_plan_may_use_a_filling_less_often_than_it_could():
     assert all(sum(filling) <= 100 for filling, _ in plan) and sum(times for _, times in plan) == 4
 
 
+def test_packing_plan_of_many_short_pieces():
+    counts = np.zeros(4097, dtype=int)
+    counts[[3, 4, 5, 7]] = 3001
+    plan = packing.plan_sequences(counts)
+    used = np.zeros_like(counts)
+    for filling, times in plan:
+        assert sum(filling) <= 4096
+        np.add.at(used, list(filling), times)
+    assert (used == counts).all() and sum(times for _, times in plan) == packing.lower_bound(counts, 4096)
+
+
+def test_short_pieces_fit_into_fewer_long_ones():
+    assert packing.dominates((100, 50), (50, *[4] * 25)) and not packing.dominates((99, 50), (50, *[4] * 25))
+    assert packing.dominates((9, 8), (5, 4, 4, 4)) and not packing.dominates((9, 8), (6, 6, 5))
+
+
 def test_winnowing_follows_its_definition(spark):
     rng = random.Random(11)
     text = sentence(rng, 60) + "zz" * 40
