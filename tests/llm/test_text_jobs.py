@@ -167,6 +167,16 @@ def test_packing_plan_of_many_short_pieces():
     assert (used == counts).all() and sum(times for _, times in plan) == packing.lower_bound(counts, 4096)
 
 
+def test_packing_places_thousands_of_short_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join("a" * n) for n in (2, 3, 4, 6) for _ in range(3001)]
+    rows = packing.pack(docs(spark, texts), path).toPandas()
+    assert len(rows) == len(texts) and rows.length.sum() == sum(len(t.split()) + 1 for t in texts)
+    assert rows.sequence_id.nunique() == -(-rows.length.sum() // 4096)
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 4096
+
+
 def test_short_pieces_fit_into_fewer_long_ones():
     assert packing.dominates((100, 50), (50, *[4] * 25)) and not packing.dominates((99, 50), (50, *[4] * 25))
     assert packing.dominates((9, 8), (5, 4, 4, 4)) and not packing.dominates((9, 8), (6, 6, 5))
