@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 2_000_000
+
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -103,6 +105,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return table
 
 
+def dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """`df` dealt by a hash of `columns` over as many tasks as its rows need.
+
+    For aggregates by these columns that hardly shrink the data.  They follow in the same stage, and no task holds much
+    more than ROWS_PER_TASK groups, whatever the size of the stored files and however well they compress.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, -(-df.count() // ROWS_PER_TASK)), *columns)
+
+
 def discard(table: DataFrame) -> None:
     """Delete the files of a table that `stored` returned, once nothing reads it any more."""
     hpath, fs = _hadoop_path(table.sparkSession, table._stored_path)

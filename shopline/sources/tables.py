@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from shopline.schema import OPTIONAL, REQUIRED, SCHEMAS, TABLES
-from shopline.session import path_exists
+from shopline.session import dealt, path_exists
 
 # Upper bound on tables written and checked at the same time.
 MAX_CONCURRENT_TABLES = 4
@@ -109,7 +109,7 @@ def compare_multisets(left: DataFrame, right: DataFrame) -> tuple[int, int, bool
     tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    per_row = dealt(tagged, *cols).groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     total = per_row.agg(
         F.coalesce(F.sum("_l"), F.lit(0)).alias("l"),
         F.coalesce(F.sum("_r"), F.lit(0)).alias("r"),

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from retail_rows import make_tables
+from shopline import session
 from shopline.schema import OPTIONAL, REQUIRED, TABLES
+from shopline.sources import tables
 from shopline.sources.adhoc import WriteRefused, adhoc_sql
 from shopline.sources.tables import MissingTables, load_report, load_tables, table_row_counts, write_tables
 
@@ -71,3 +73,13 @@ def test_adhoc_takes_ordinary_statements(spark):
                  "WITH b AS (SELECT * FROM brand) SELECT * FROM b;;"):
         assert adhoc_sql(spark, t, text).count() == 2
     assert adhoc_sql(spark, t, "SELECT brand_name FROM brand WHERE brand_name = 'a;b'").count() == 1
+
+
+def test_written_rows_are_compared_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    dealt = []
+    monkeypatch.setattr(tables, "dealt", lambda df, *by: dealt.append(session.dealt(df, *by)) or dealt[-1])
+    rows = make_tables(spark, wholesaler=[(i, "w", None, [("A", i)]) for i in range(30)])["wholesaler"]
+    assert tables.compare_multisets(rows, rows) == (30, 30, True)
+    assert tables.compare_multisets(rows, rows.where("supplier_id > 0").union(rows.limit(1)).union(rows.limit(1)))[2] is False
+    assert [d.rdd.getNumPartitions() for d in dealt] == [30, 31]
