@@ -9,6 +9,7 @@ import pytest
 
 from retail_rows import make_tables
 from shopline import session
+from shopline.operators.lines import distinct_lines
 from shopline.schema import OPTIONAL, REQUIRED, TABLES
 from shopline.sources import tables
 from shopline.sources.adhoc import WriteRefused, adhoc_sql
@@ -75,6 +76,13 @@ def test_adhoc_takes_ordinary_statements(spark):
     assert adhoc_sql(spark, t, "SELECT brand_name FROM brand WHERE brand_name = 'a;b'").count() == 1
 
 
+def test_lines_are_compared_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    lines = make_tables(spark, sale_detail=[(i % 30, "A", 1, 100) for i in range(60)])["sale_detail"]
+    distinct = distinct_lines(lines)
+    assert distinct.count() == 30 and distinct.rdd.getNumPartitions() == 30
+
+
 def test_written_rows_are_compared_in_as_many_tasks_as_they_need(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
     dealt = []
