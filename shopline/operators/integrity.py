@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopline.operators.lines import distinct_lines
-from shopline.session import cut_lineage
+from shopline.session import ROWS_PER_TASK, cut_lineage, dealt
 from shopline.schema import (
     AUDITED,
     CASCADE,
@@ -113,10 +113,15 @@ def audit_foreign_keys(t: dict[str, DataFrame]) -> DataFrame:
     for ref in REFERENCES:
         if not ref.declared:
             continue
-        parents = t[ref.parent].select(F.col(ref.parent_column).alias("_v")).distinct()
-        orphans = _child_values(t, ref).where(F.col("_v").isNotNull()).join(parents, "_v", "left_anti")
+        one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        parents = t[ref.parent].select(F.col(ref.parent_column).alias("_v"), zero.alias("uses"), one.alias("known"))
+        values = parents.union(_child_values(t, ref).select("_v", one, zero)).where(F.col("_v").isNotNull())
+        # Uses of a short list of parents are added up before they are shuffled; those of a long one hardly repeat in a task.
+        if t[ref.parent].count() > ROWS_PER_TASK:
+            values = dealt(values, "_v")
+        per_value = values.groupBy("_v").agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
         parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")).select(
+            per_value.where("known = 0").agg(F.coalesce(F.sum("uses"), zero).alias("orphans")).select(
                 F.lit(ref.child_label).alias("child"), F.lit(ref.parent_label).alias("parent"), "orphans"
             )
         )

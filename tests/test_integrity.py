@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from retail_rows import make_tables, rows_of
+from shopline import session
 from shopline.functions.ids import assign_ids, floor_div
 from shopline.operators import integrity as I
 
@@ -159,3 +160,17 @@ def test_rekeyed_products_keep_their_place_in_lists(spark):
     lists = {r[0]: [tuple(e) for e in r[1]] for r in new["wholesaler"].select("supplier_id", "offers").collect()}
     assert lists == {1: [("B", 5), ("A", 3), ("B", 4)], 2: [], 3: [("zz", 1)]}
     assert [tuple(e) for e in new["purchase_order"].first()["lines"]] == [("A", 2), ("A", 1)]
+
+
+def test_long_parent_tables_are_audited_in_more_tasks(spark, monkeypatch):
+    noon = dt.datetime(2026, 5, 1, 12)
+    t = make_tables(spark, sale=[(i, 1, None, noon, 100) for i in range(40)],
+                    sale_detail=[(i % 43, "A", 1, 100) for i in range(86)] + [(None, "A", 1, 100)])
+    want = rows_of(I.audit_foreign_keys(t))
+    assert ("sale_detail.sale_id", "sale.sale_id", 6) in want
+    dealt = []
+    monkeypatch.setattr(I, "ROWS_PER_TASK", 3)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    monkeypatch.setattr(I, "dealt", lambda df, *by: dealt.append(session.dealt(df, *by)) or dealt[-1])
+    assert rows_of(I.audit_foreign_keys(t)) == want
+    assert [d.rdd.getNumPartitions() for d in dealt] == [42]
