@@ -38,6 +38,13 @@ def test_basket_rules_match_all_subsets(spark):
     assert baskets.basket_rules(make_tables(spark)).count() == 0
 
 
+def test_frequent_sets_of_any_size_are_counted(spark):
+    own = [(1, ["a", "b", "c", "d"]), (2, ["d", "c", "b"]), (3, ["b", "c", "d", "x"]), (4, ["a"]), (None, ["a", "b"])]
+    sets = baskets.frequent_sets(spark.createDataFrame(own, "sale_id long, items array<string>"), least=2)
+    assert {"".join(r["items"]): r["freq"] for r in sets.collect()} == {
+        "a": 3, "b": 4, "c": 3, "d": 3, "ab": 2, "bc": 3, "bd": 3, "cd": 3, "bcd": 3}
+
+
 def test_forecast_is_no_worse_than_the_plain_guess_and_ignores_the_tested_weeks(spark, data_root):
     t = load_tables(spark, f"{data_root}/sf0.01")
     tested, error, coming = demand.forecast_demand(t)
