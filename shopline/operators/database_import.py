@@ -64,8 +64,8 @@ def _references(table: str, nested: str | None) -> list[Reference]:
 
 
 def _checked(rows: DataFrame, table: str, nested: str | None, ids: dict[str, DataFrame]) -> DataFrame:
-    """The rows with `reason_` (broken, orphan or null) and, for each reference, the accepted id in `to_<column>`."""
-    columns, lost = rows.columns, F.lit(False)
+    """The rows with `reason_` (broken, orphan or null) and, for each reference that may move, the accepted id in `to_<column>`."""
+    columns, lost, unmoved = rows.columns, F.lit(False), []
     for ref in _references(table, nested):
         accepted = ids[ref.parent].select(F.col("id").alias("id_"), F.col("kept").alias(f"to_{ref.column}"), F.lit(0).alias("zero_"))
         # Rows without a reference match nothing; the second key spreads them over all tasks.
@@ -73,22 +73,25 @@ def _checked(rows: DataFrame, table: str, nested: str | None, ids: dict[str, Dat
         rows = rows.join(accepted, (F.col(ref.column) == F.col("id_")) & (spread == F.col("zero_")), "left").drop("id_", "zero_")
         if ref.on_delete != SET_NULL:
             lost = lost | F.col(f"to_{ref.column}").isNull()
-    return rows.withColumn("reason_", F.when(_broken(columns, table, nested), "broken").when(lost, "orphan"))
+            if [k.table for k in KEYS if k.nested is None].count(ref.parent) == 1:  # accepted ids stay as they are
+                unmoved.append(f"to_{ref.column}")
+    return rows.withColumn("reason_", F.when(_broken(columns, table, nested), "broken").when(lost, "orphan")).drop(*unmoved)
 
 
-def _one_per_key(rows: DataFrame, columns: list[str], key: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def _one_per_key(rows: DataFrame, columns: list[str], key: tuple[str, ...], job: str) -> tuple[DataFrame, DataFrame]:
     """One row of each key, in the terms of the accepted ids, and all the others.
 
-    The first row in the order of its values stays.  Copies are combined before the shuffle, however many there are.
+    The first row in the order of its values stays.  Only hashes of the keys are shuffled to find those that may repeat, and
+    whole rows only where they do.  Copies are combined before the shuffle, however many there are.
     """
     moved = {c.removeprefix("to_"): c for c in rows.columns if c.startswith("to_")}
-    by_key = rows.groupBy(*[F.col(moved.get(c, c)).alias(f"key_{c}") for c in key]).agg(
-        F.min(F.struct(*rows.columns)).alias("row"), F.count("*").alias("copies"))
-    kept = by_key.select("row.*")
-    repeated = by_key.where("copies > 1")
-    same = reduce(Column.__and__, [F.col(moved.get(c, c)) == F.col(f"key_{c}") for c in key])
-    others = rows.join(repeated.select(*[f"key_{c}" for c in key]), same, "left_semi").exceptAll(repeated.select("row.*"))
-    return kept.select(*[F.col(moved.get(c, c)).alias(c) for c in columns]), others.select(*columns)
+    key = [moved.get(c, c) for c in key]
+    hashed = rows.withColumn("hash_", F.xxhash64(*key))
+    repeated = stored(hashed.groupBy("hash_").count().where("count > 1").select("hash_"), f"repeated-{job}")
+    several = hashed.join(repeated, "hash_", "left_semi").select(*rows.columns)
+    first = several.groupBy(*[F.col(c).alias(f"key_{c}") for c in key]).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    kept = hashed.join(repeated, "hash_", "left_anti").select(*rows.columns).union(first)
+    return kept.select(*[F.col(moved.get(c, c)).alias(c) for c in columns]), several.exceptAll(first).select(*columns)
 
 
 def import_database(tables: dict[str, DataFrame], out: str) -> DataFrame:
@@ -112,7 +115,7 @@ def import_database(tables: dict[str, DataFrame], out: str) -> DataFrame:
         rows = _rows(tables[table], table, nested)
         primary, *unique = [k.columns for k in KEYS if k.table == table and k.nested == nested]
         checked = stored(_checked(rows, table, nested, ids), f"checked-{name}")
-        kept, others = _one_per_key(checked.where("reason_ is null").drop("reason_"), rows.columns, primary)
+        kept, others = _one_per_key(checked.where("reason_ is null").drop("reason_"), rows.columns, primary, name)
         rejected = checked.where("reason_ is not null").select(*rows.columns, F.col("reason_").alias("reason"))
         rejected = rejected.union(others.withColumn("reason", F.lit("duplicate")))
         identifier, lowest = F.col(primary[0]), None

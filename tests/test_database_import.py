@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_rows import make_tables
+from shopline.operators import database_import
 from shopline.operators.database_import import TARGETS, import_database
 
 TS = dt.datetime(2026, 3, 3, 3, 3, 3)
@@ -112,3 +114,12 @@ def test_import_matches_a_row_by_row_load(spark, scratch, seed):
 def test_import_of_empty_exports(spark, scratch):
     report = import_database(make_tables(spark), f"{scratch}/database").collect()
     assert sorted(r.table_name for r in report) == sorted(TARGETS) and {tuple(r[1:]) for r in report} == {(0,) * 5}
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark):
+    sales = spark.range(0, 300, 1, 6).select(F.expr("if(id = 299, 0, id)").alias("sale_id"), F.spark_partition_id().alias("task"))
+    kept, others = database_import._one_per_key(sales, sales.columns, ("sale_id",), "sale")
+    rows = kept.withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.sale_id for r in rows) == list(range(299))
+    assert [r.sale_id for r in rows if r.task != r.now] == [0]
+    assert [tuple(r) for r in others.collect()] == [(0, 5)]
