@@ -197,8 +197,11 @@ def _index_shards(passages: DataFrame, window: int) -> DataFrame:
         match, "anchor long, segment long, earlier long")
 
 
-def _compare_windows(passages: DataFrame, window: int) -> DataFrame:
-    """The same as `_index_shards` for passages whose anchors are too common for one shard: each window finds its first document."""
+def _compare_windows(passages: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The same as `_index_shards` for passages whose anchors are too common for one shard: each window finds its first document.
+
+    Also returns the stored windows, which the caller discards.
+    """
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -215,7 +218,7 @@ def _compare_windows(passages: DataFrame, window: int) -> DataFrame:
     windows = stored(passages.mapInPandas(split, "anchor long, segment long, first long, place int, hash long"), "windows")
     least = windows.groupBy("hash").agg(F.min("first").alias("least"))
     return (windows.join(least, "hash").where("least < first").groupBy("anchor", "segment")
-            .agg(F.sum(F.expr("shiftleft(1L, place)")).alias("earlier")))
+            .agg(F.sum(F.expr("shiftleft(1L, place)")).alias("earlier"))), windows
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -234,18 +237,24 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     first = stored(found.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first-segments")
     passages = (found.where("words is not null").join(first, ["anchor", "segment"]).where("doc_id = first")
-                .dropDuplicates(["anchor", "segment"]).select("anchor", "segment", "first", "words"))
+                .dropDuplicates(["anchor", "segment", "doc_id"])  # the keys of the join, so no second shuffle
+                .select("anchor", "segment", "first", "words"))
     passages = stored(passages, "passages")
     common = passages.groupBy("anchor").count().where(F.col("count") > COMMON_ANCHOR).select("anchor")
-    earlier = stored(_index_shards(passages.join(common, "anchor", "left_anti"), window).union(
-        _compare_windows(passages.join(common, "anchor", "left_semi"), window)), "earlier-windows")
+    compared, split = _compare_windows(passages.join(common, "anchor", "left_semi"), window)
+    earlier = stored(_index_shards(passages.join(common, "anchor", "left_anti"), window).union(compared), "earlier-windows")
+    discard(split)
     discard(passages)
     # Stored, so that the join below meets two shuffled tables and Spark can split a segment that most documents have.
     outcome = stored(first.join(earlier, ["anchor", "segment"], "left").where("first < last or earlier > 0"), "repeated-segments")
-    return (found.drop("words").join(outcome, ["anchor", "segment"])
-            .withColumn("windows", F.when(F.col("doc_id") > F.col("first"), F.expr("shiftleft(1L, windows) - 1"))
-                        .otherwise(F.coalesce("earlier", F.lit(0))))
-            .where("windows > 0").select("doc_id", "version", "start", "windows"))
+    windows = (found.drop("words").join(outcome, ["anchor", "segment"])
+               .withColumn("windows", F.when(F.col("doc_id") > F.col("first"), F.expr("shiftleft(1L, windows) - 1"))
+                           .otherwise(F.coalesce("earlier", F.lit(0))))
+               .where("windows > 0").select("doc_id", "version", "start", "windows"))
+    windows = stored(windows, "repeated-windows")
+    for table in (found, first, earlier, outcome):  # many times as large as the windows
+        discard(table)
+    return windows
 
 
 def kept_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
 import pytest
 
+from shopline import session
 from shopline.llm import repeated_passages
 
 WORDS = "ka lo mi ta re su no pe di fa Ka gu".split()
@@ -51,6 +53,14 @@ def test_kept_words_match_a_plain_comparison(spark, monkeypatch, common, shard):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == expected(rows, 13)
 
 
+def test_only_the_repeated_windows_stay_on_disk(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda spark: scratch)
+    docs = spark.createDataFrame([(i, 0, "a b c d e f g h i j k l m n") for i in range(3)], "doc_id long, version long, text string")
+    found = repeated_passages.repeated_windows(docs)
+    assert sorted({r.doc_id for r in found.collect()}) == [1, 2]
+    assert [name.rsplit("-", 1)[0] for name in os.listdir(scratch)] == ["repeated-windows"]
+
+
 def test_kept_words_of_an_empty_table(spark):
     assert repeated_passages.kept_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
